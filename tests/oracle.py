@@ -35,8 +35,9 @@ def _norm(v, digits: int):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        r = round(v, digits)
-        return 0.0 if r == 0 else r
+        if abs(v) < 10 ** -digits:
+            return 0.0
+        return float(f"{v:.{digits + 3}g}")
     if isinstance(v, decimal.Decimal):
         return _norm(float(v), digits)
     if isinstance(v, (dt.datetime, dt.date)):
