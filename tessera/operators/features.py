@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import scalars
 from tessera.operators.rank import exact_rank, hash_bucket, range_bucket, seeded_hash
 
 
@@ -68,15 +69,16 @@ def standardize(train: DataFrame, cols: Sequence[str], log1p: bool = False):
     def prep(c):
         return F.log1p(F.col(c)) if log1p else F.col(c).cast("double")
 
-    stats = train.agg(*[F.avg(prep(c)).alias(f"_m_{c}") for c in cols],
-                      *[F.stddev_pop(prep(c)).alias(f"_s_{c}") for c in cols])
+    stats = scalars(train.agg(*[F.avg(prep(c)).alias(f"m_{c}") for c in cols],
+                              *[F.stddev_pop(prep(c)).alias(f"s_{c}") for c in cols]))
 
     def apply(df: DataFrame) -> DataFrame:
-        out = df.crossJoin(F.broadcast(stats))
+        out = df
         for c in cols:
-            scale = F.when(F.col(f"_s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_s_{c}"))
-            out = out.withColumn(c, (prep(c) - F.col(f"_m_{c}")) / scale)
-        return out.drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
+            sd = stats.getField(f"s_{c}")
+            scale = F.when(sd == 0, F.lit(1.0)).otherwise(sd)
+            out = out.withColumn(c, (prep(c) - stats.getField(f"m_{c}")) / scale)
+        return out
 
     return apply
 
@@ -92,32 +94,29 @@ def train_test_split(keys: DataFrame, key: str, test_size: float = 0.25, seed: i
 
     ``keys`` must hold each key once.
     """
-    n = keys.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = _hash_rank(keys, key, seed).crossJoin(F.broadcast(n))
-    n_test = F.ceil(F.col("_n") * F.lit(float(test_size)) - F.lit(1e-9))
-    return (ranked.withColumn(out, F.when(F.col("_rank") < n_test, F.lit("test"))
-                              .otherwise(F.lit("train")))
-            .drop("_h", "_rank", "_n"))
+    n = scalars(keys.agg(F.count(F.lit(1)).alias("n"))).getField("n")
+    n_test = F.ceil(n * F.lit(float(test_size)) - F.lit(1e-9))
+    return (_hash_rank(keys, key, seed)
+            .withColumn(out, F.when(F.col("_rank") < n_test, F.lit("test"))
+                        .otherwise(F.lit("train")))
+            .drop("_h", "_rank"))
 
 
 def sample_n(keys: DataFrame, key: str, n: int | None = None, fraction: float | None = None,
              seed: int = 42, out: str = "in_sample") -> DataFrame:
     """Flag exactly ``n`` keys (or ``floor(fraction * count)``) drawn without replacement."""
-    total = keys.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = _hash_rank(keys, key, seed).crossJoin(F.broadcast(total))
-    want = F.lit(n) if n is not None else F.floor(F.col("_n") * F.lit(float(fraction)) + F.lit(1e-9))
-    return ranked.withColumn(out, F.col("_rank") < want).drop("_h", "_rank", "_n")
+    total = scalars(keys.agg(F.count(F.lit(1)).alias("n"))).getField("n")
+    want = F.lit(n) if n is not None else F.floor(total * F.lit(float(fraction)) + F.lit(1e-9))
+    return _hash_rank(keys, key, seed).withColumn(out, F.col("_rank") < want).drop("_h", "_rank")
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 4, out: str = "fold") -> DataFrame:
     """Unshuffled class-balanced folds: within each label, keys in ascending order
     fall into ``k`` consecutive runs whose sizes differ by at most one."""
-    with_bounds, bucket = range_bucket(df, key)
-    ranked = exact_rank(with_bounds, [key], bucket, groups=[label], out="_rank")
+    ranked = exact_rank(df, [key], range_bucket(df, key), groups=[label], out="_rank")
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     fold = F.floor(F.col("_rank") * F.lit(k) / F.col("_n")).cast("int")
-    return (ranked.join(sizes, label).withColumn(out, fold)
-            .drop("_rank", "_n", "_lo", "_hi"))
+    return ranked.join(sizes, label).withColumn(out, fold).drop("_rank", "_n")
 
 
 def mini_batches(keys: DataFrame, key: str, size: int = 32, seed: int = 42) -> DataFrame:

@@ -28,16 +28,17 @@ def hash_bucket(h: str | Column, bits: int = HASH_BITS) -> Column:
     return F.shiftright(h, 64 - bits)
 
 
-def range_bucket(df: DataFrame, col: str, buckets: int = 1024) -> tuple[DataFrame, Column]:
-    """Equal-width slices of ``col`` between its minimum and maximum.
+def range_bucket(df: DataFrame, col: str, buckets: int = 1024) -> Column:
+    """Equal-width slices of a numeric ``col`` between its minimum and maximum.
 
-    Returns ``df`` with the bounds attached (a one-row aggregate, broadcast)
-    and the bucket expression.
+    The bounds are a one-row aggregate of ``df`` inlined as a scalar subquery.
     """
-    bounds = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    width = F.greatest((F.col("_hi") - F.col("_lo") + 1) / F.lit(buckets), F.lit(1.0))
-    bucket = F.floor((F.col(col) - F.col("_lo")) / width).cast("long")
-    return df.crossJoin(F.broadcast(bounds)), bucket
+    b = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
+    b = b.select(F.struct("lo", "hi").alias("s")).scalar()
+    lo, hi = b.getField("lo").cast("double"), b.getField("hi").cast("double")
+    width = (hi - lo) / F.lit(buckets)
+    raw = F.when(width > 0, F.floor((F.col(col).cast("double") - lo) / width)).otherwise(F.lit(0))
+    return F.least(raw, F.lit(buckets - 1)).cast("long")
 
 
 def exact_rank(df: DataFrame, order: Sequence[str | Column], bucket: Column,
@@ -60,8 +61,3 @@ def exact_rank(df: DataFrame, order: Sequence[str | Column], bucket: Column,
             .drop("_bucket", "_offset"))
 
 
-def group_sizes(df: DataFrame, groups: Sequence[str], out: str = "_size") -> DataFrame:
-    groups = list(groups)
-    if not groups:
-        return df.crossJoin(F.broadcast(df.agg(F.count(F.lit(1)).alias(out))))
-    return df.join(df.groupBy(*groups).agg(F.count(F.lit(1)).alias(out)), groups)

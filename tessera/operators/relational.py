@@ -69,16 +69,20 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def share_of_total(df: DataFrame, col: str, out: str, scale: float = 100.0) -> DataFrame:
-    """Each row's share of the column total (null when the total is 0).
+def scalars(agg: DataFrame) -> Column:
+    """The single row of a global aggregate as a struct-valued scalar subquery.
 
-    The total is a one-row aggregate, so broadcasting it is always safe.
+    Fields are read with ``getField``; Spark runs the aggregate once and
+    inlines the value, so no join is planned.
     """
-    total = df.agg(F.sum(col).alias("_total"))
-    return (df.crossJoin(F.broadcast(total))
-            .withColumn(out, F.try_divide(F.col(col) * F.lit(scale), F.col("_total")))
-            .withColumn(out, F.when(F.col("_total") != 0, F.col(out)))
-            .drop("_total"))
+    return agg.select(F.struct(*agg.columns).alias("s")).scalar()
+
+
+def share_of_total(df: DataFrame, col: str, out: str, scale: float = 100.0) -> DataFrame:
+    """Each row's share of the column total (null when the total is 0)."""
+    total = scalars(df.agg(F.sum(col).alias("total"))).getField("total")
+    share = F.try_divide(F.col(col) * F.lit(scale), total)
+    return df.withColumn(out, F.when(total != 0, share))
 
 
 def complement(df: DataFrame, sample: DataFrame, key: str | Iterable[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import month_label, parse_timestamp
-from tessera.operators.relational import share_of_total, top_k
+from tessera.operators.relational import scalars, share_of_total, top_k
 
 LINE_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
                 "UnitPrice", "CustomerID", "Country"]
@@ -110,17 +110,17 @@ def rfm(lines: DataFrame, dayfirst: bool = False) -> DataFrame:
 
     One aggregation per customer (the anonymous group included, because the
     snapshot date is the latest date over every line); the snapshot is then a
-    one-row aggregate over that result, broadcast back.
+    one-row aggregate over that result, inlined as a scalar subquery.
     """
     parsed = parse_timestamp("InvoiceDate", dayfirst)
     per_customer = lines.groupBy("CustomerID").agg(
         F.max(parsed).alias("last"),
         F.countDistinct("InvoiceNo").alias("frequency"),
         F.sum(line_revenue()).alias("monetary"))
-    snapshot = per_customer.agg((F.max("last") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
-    recency = F.coalesce(F.expr("timestampdiff(DAY, last, snapshot)"), F.lit(0)).cast("int")
+    snapshot = scalars(per_customer.agg(
+        (F.max("last") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))).getField("snapshot")
+    recency = F.coalesce(F.timestamp_diff("DAY", F.col("last"), snapshot), F.lit(0)).cast("int")
     return (per_customer.filter(F.col("CustomerID").isNotNull())
-            .crossJoin(F.broadcast(snapshot))
             .select("CustomerID", recency.alias("recency"), "frequency", "monetary")
             .filter((F.col("recency") > 0) & (F.col("frequency") > 0) & (F.col("monetary") > 0)))
 
@@ -128,13 +128,14 @@ def rfm(lines: DataFrame, dayfirst: bool = False) -> DataFrame:
 def log_standardize(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """``z = (ln(1+v) - mean) / population std`` per column; a constant column gets scale 1."""
     logged = df.select(key, *[F.log1p(c).alias(c) for c in cols])
-    stats = logged.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
-                       *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
+    stats = scalars(logged.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
+                               *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]))
     out = [key]
     for c in cols:
-        scale = F.when(F.col(f"_s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_s_{c}"))
-        out.append(((F.col(c) - F.col(f"_m_{c}")) / scale).alias(f"{c}_z"))
-    return logged.crossJoin(F.broadcast(stats)).select(*out)
+        sd = stats.getField(f"s_{c}")
+        scale = F.when(sd == 0, F.lit(1.0)).otherwise(sd)
+        out.append(((F.col(c) - stats.getField(f"m_{c}")) / scale).alias(f"{c}_z"))
+    return logged.select(*out)
 
 
 def segment_profile(assigned: DataFrame, cluster: str = "cluster") -> DataFrame:
