@@ -46,18 +46,21 @@ def configure(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+_LOCAL_ROOT: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and saved tables.
 
     Taken from ``spark.checkpoint.dir``.  Only when the cluster names none
-    (a laptop or a test) is a fresh local folder created and set.
+    (a laptop or a test) is a fresh local folder created for this application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tessera-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOT:
+            _LOCAL_ROOT[app] = tempfile.mkdtemp(prefix="tessera-ckpt-")
+        root = _LOCAL_ROOT[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -29,3 +29,19 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same(job(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_shop_tables_load(spark, request, folder):
+    from tessera.plans import shop_load
+
+    base = request.getfixturevalue(folder)
+    first = shop_load.shop_tables_load(spark, base)
+    assert_same(first, duck(base), shop_load.SHOP_TABLES_LOAD_SQL)
+    rows = {r.table_name: r for r in first.collect()}
+    for r in rows.values():
+        assert r.rows_read == r.rows_loaded + r.rows_quarantined + r.duplicates_dropped
+    again = {r.table_name: r for r in shop_load.shop_tables_load(spark, base).collect()}
+    assert rows == again
+    curated = [t.name for t in spark.catalog.listTables() if t.name.startswith("shop_order_items_curated_")]
+    assert spark.read.table(curated[0]).count() == rows["order_items"].rows_loaded
