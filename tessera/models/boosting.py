@@ -213,10 +213,10 @@ class _Forest:
         self.ml = _array_sql("true" if v else "false" for v in ml)
         self.leaf = _array_sql(repr(float(v)) for v in leaf)
 
-    def node_sql(self, depth: int, bins: str = "bins") -> str:
+    def node_sql(self, depth: int, bins: str = "bins", owner: str = "model") -> str:
         if depth == 0:
             return "0"
-        idx = f"(model * {self.width} + n + 1)"
+        idx = f"({owner} * {self.width} + n + 1)"
         b = f"element_at({bins}, element_at({self.feat}, {idx}) + 1)"
         left = (f"(CASE WHEN {b} = {MISSING} THEN element_at({self.ml}, {idx}) "
                 f"ELSE {b} <= element_at({self.thr}, {idx}) END)")
@@ -224,8 +224,14 @@ class _Forest:
                 f"(CASE WHEN {left} THEN 0 ELSE 1 END) ELSE n END)")
         return f"aggregate(sequence(1, {depth}), 0, (n, i) -> {step})"
 
-    def leaf_sql(self, depth: int, bins: str = "bins") -> str:
-        return f"element_at({self.leaf}, model * {self.width} + {self.node_sql(depth, bins)} + 1)"
+    def leaf_sql(self, depth: int, bins: str = "bins", owner: str = "model") -> str:
+        node = self.node_sql(depth, bins, owner)
+        return f"element_at({self.leaf}, {owner} * {self.width} + {node} + 1)"
+
+    def total_sql(self, n_trees: int, base: float, depth: int, bins: str = "bins") -> str:
+        """Sum of the leaf values over trees 0..n_trees-1 stored as owners (one expression)."""
+        return (f"aggregate(sequence(0, {n_trees - 1}), CAST({base!r} AS DOUBLE), "
+                f"(acc, t) -> acc + {self.leaf_sql(depth, bins, 't')})")
 
 
 @dataclass
@@ -242,7 +248,7 @@ class RegularizedBoosting:
     reg_lambda: float = 1.0
     gamma: float = 0.0
     min_child_weight: float = 1.0
-    materialize_every: int = 10
+    materialize_every: int = 4
     trees: dict[int, list[Tree]] = field(default_factory=dict)
     base: dict[int, float] = field(default_factory=dict)
 
@@ -348,8 +354,8 @@ class RegularizedBoosting:
 
     def margin_for(self, model: int) -> Column:
         """The trained margin of one model, for scoring any rows with ``bins``."""
-        expr = F.lit(self.base[model])
-        for t in self.trees[model]:
-            forest = _Forest({0: t}, self.width)
-            expr = expr + F.expr(forest.leaf_sql(self.max_depth).replace("model *", "0 *"))
-        return expr
+        trees = dict(enumerate(self.trees[model]))
+        if not trees:
+            return F.lit(self.base[model])
+        forest = _Forest(trees, self.width)
+        return F.expr(forest.total_sql(len(trees), self.base[model], self.max_depth))
