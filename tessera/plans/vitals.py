@@ -110,3 +110,16 @@ SELECT stay_id, charted_at, hr,
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_mean
 FROM ({_SERIES_SQL}) s
 """
+
+
+def vitals_recurrent_forecast(spark: SparkSession, base: str, units: int = 16,
+                              epochs: int = 150) -> DataFrame:
+    """Per stay, a recurrent network trained on its lag windows forecasts the next reading."""
+    from tessera.models.neural import forecast_per_series
+
+    samples = _split(spark, base)
+    last = vitals_last_window(spark, base).select(
+        KEY, F.col("inputs").alias("last_inputs"), "last_time")
+    data = samples.join(last, KEY).select(KEY, "sample", "inputs", "target", "split",
+                                          "last_inputs", "last_time")
+    return forecast_per_series(data, KEY, units=units, epochs=epochs)

@@ -138,7 +138,14 @@ def read_workbooks(spark: SparkSession, pattern: str, schema: T.StructType) -> D
 
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(pattern)
            .select("path", "content").mapInPandas(decode, text_schema))
-    return raw.select("source", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    # Spreadsheets store every number as a double, so integral columns go through double.
+    def typed(f: T.StructField):
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            c = c.try_cast("double")
+        return c.try_cast(f.dataType).alias(f.name)
+
+    return raw.select("source", *[typed(f) for f in schema.fields])
 
 
 PAGES_SCHEMA = "source string, page int, text string"
