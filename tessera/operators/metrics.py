@@ -33,8 +33,12 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str,
 
 
 def binary_metrics(df: DataFrame, label: str, prediction: str, positive: int = 1) -> DataFrame:
-    """Accuracy, precision, recall and F1 with ``label`` first; 0 when undefined."""
-    y, p = F.col(label) == positive, F.col(prediction) == positive
+    """Accuracy, precision, recall and F1 with ``label`` first; 0 when undefined.
+
+    A missing prediction is not a positive prediction (and never correct).
+    """
+    y = F.coalesce(F.col(label) == positive, F.lit(False))
+    p = F.coalesce(F.col(prediction) == positive, F.lit(False))
     c = df.agg(F.count(F.lit(1)).alias("n"),
                F.count_if(F.col(label) == F.col(prediction)).alias("correct"),
                F.count_if(y & p).alias("tp"), F.count_if(~y & p).alias("fp"),

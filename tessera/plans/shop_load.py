@@ -59,19 +59,23 @@ def load_shop_tables(spark: SparkSession, base: str) -> DataFrame:
     tag = source_tag(base)
     stats = []
     for name in RULES:
-        flagged = save_table(flag_rows(spark, base, name), f"shop_{name}_flagged_{tag}")
+        # Cached for its three uses; lost blocks are recomputed from the scan.
+        flagged = flag_rows(spark, base, name).persist()
         data_cols = [c for c in flagged.columns if c not in ("_copies", "failed_rule")]
-        save_table(flagged.filter(F.col("failed_rule").isNull()).select(*data_cols),
-                   f"shop_{name}_curated_{tag}")
-        save_table(flagged.filter(F.col("failed_rule").isNotNull()).drop("_copies"),
-                   f"shop_{name}_quarantine_{tag}")
-        stats.append(flagged.agg(
-            F.lit(name).alias("table_name"),
+        counts = flagged.agg(
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
             F.count_if(F.col("failed_rule").isNull()).alias("rows_loaded"),
             F.count_if(F.col("failed_rule").isNotNull()).alias("rows_quarantined"),
-            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicates_dropped")))
-    return reduce(DataFrame.unionByName, stats)
+            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
+            .alias("duplicates_dropped")).first()
+        save_table(flagged.filter(F.col("failed_rule").isNull()).select(*data_cols),
+                   f"shop_{name}_curated_{tag}")
+        save_table(flagged.filter(F.col("failed_rule").isNotNull()),
+                   f"shop_{name}_quarantine_{tag}")
+        flagged.unpersist()
+        stats.append((name, *counts))
+    return spark.createDataFrame(stats, "table_name string, rows_read bigint, rows_loaded bigint, "
+                                        "rows_quarantined bigint, duplicates_dropped bigint")
 
 
 def shop_tables_load(spark: SparkSession, base: str) -> DataFrame:
