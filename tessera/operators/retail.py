@@ -108,17 +108,18 @@ def country_quantity_top(sales: DataFrame, k: int = 15) -> DataFrame:
 def rfm(lines: DataFrame, dayfirst: bool = False) -> DataFrame:
     """Recency, frequency and monetary value per known customer.
 
-    One aggregation per customer (the anonymous group included, because the
-    snapshot date is the latest date over every line); the snapshot is then a
-    one-row aggregate over that result, inlined as a scalar subquery.
+    The snapshot (latest date over every line, anonymous ones included, plus a
+    day) is a global maximum inlined as a scalar subquery: a map-side partial
+    max, no shuffle of lines.  Lines of anonymous buyers are filtered at the
+    scan before the per-customer aggregation.
     """
     parsed = parse_timestamp("InvoiceDate", dayfirst)
     per_customer = lines.groupBy("CustomerID").agg(
         F.max(parsed).alias("last"),
         F.countDistinct("InvoiceNo").alias("frequency"),
         F.sum(line_revenue()).alias("monetary"))
-    snapshot = scalars(per_customer.agg(
-        (F.max("last") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))).getField("snapshot")
+    snapshot = scalars(lines.agg(
+        (F.max(parsed) + F.expr("INTERVAL 1 DAY")).alias("snapshot"))).getField("snapshot")
     recency = F.coalesce(F.timestamp_diff("DAY", F.col("last"), snapshot), F.lit(0)).cast("int")
     return (per_customer.filter(F.col("CustomerID").isNotNull())
             .select("CustomerID", recency.alias("recency"), "frequency", "monetary")

@@ -8,7 +8,7 @@ per customer and month), so the joins move pre-reduced rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import month_index, month_start, round_ratio_half_up
@@ -58,19 +58,19 @@ def transfer_suggestions(products: DataFrame, stock: DataFrame,
                          warehouses: DataFrame) -> DataFrame:
     """Candidate moves from warehouses above a product's mean stock to those below.
 
-    The mean is exact (sum and count, rounded half away from zero to two
-    decimals).  Pairs are formed only within a product, so the join is an
-    equi-join on ``product_id`` with the surplus/deficit test as a residual;
-    its size per product is bounded by that product's stock rows.
+    The mean is exact (sum and count over a window per product, rounded half
+    away from zero to two decimals).  Stock is shuffled by product once: the
+    surplus and deficit sides reuse that exchange and the pairing join needs
+    no further shuffle.  Pairs per product are bounded by its stock rows.
     """
-    counted = stock.filter(F.col("quantity").isNotNull())
-    means = (counted.groupBy("product_id")
-             .agg(F.sum("quantity").alias("_s"), F.count("quantity").alias("_n"))
-             .select("product_id", round_ratio_half_up("_s", "_n", 2).alias("avg_q")))
-    rows = (counted.select("product_id", "warehouse_id", "quantity")
+    per_product = Window.partitionBy("product_id")
+    counted = stock.filter(F.col("quantity").isNotNull()).select("product_id", "warehouse_id",
+                                                                 "quantity")
+    mean = round_ratio_half_up(F.sum("quantity").over(per_product),
+                               F.count("quantity").over(per_product), 2)
+    rows = (counted.withColumn("avg_q", mean)
             .join(products.select("product_id", "product_name"), "product_id")
             .join(warehouses.select("warehouse_id", "warehouse_name"), "warehouse_id")
-            .join(means, "product_id")
             .withColumn("diff", F.col("quantity").cast("decimal(12,0)") - F.col("avg_q")))
     surplus = rows.filter(F.col("diff") > 0).select(
         "product_id", "product_name", F.col("warehouse_name").alias("from_warehouse"),
@@ -99,12 +99,18 @@ def active_months(orders: DataFrame) -> DataFrame:
 
 
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Share of each registration cohort active in each later month."""
+    """Share of each registration cohort active in each later month.
+
+    Activity is reduced to one row per customer (the set of active months,
+    bounded by the calendar), which comes out partitioned by customer and
+    joins the cohort table without a second shuffle of the orders.
+    """
     cohorts = (customers.filter(F.col("registration_date").isNotNull())
                .select("customer_id", month_start("registration_date").alias("cohort_month")))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers_in_cohort"))
     since = (month_index("month") - month_index("cohort_month")).cast("int")
-    active = (active_months(orders).join(cohorts, "customer_id")
+    active = (_months_per_customer(orders).join(cohorts, "customer_id")
+              .select("cohort_month", F.explode("months").alias("month"))
               .withColumn("months_since_signup", since)
               .filter(F.col("months_since_signup") >= 0)
               .groupBy("cohort_month", "months_since_signup")
@@ -220,17 +226,16 @@ def discount_revenue(items: DataFrame) -> DataFrame:
 def warehouse_revenue(shipments: DataFrame, items: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Order revenue per shipping warehouse name, once per shipment row.
 
-    Revenue is summed per order and shipments are counted per (order,
-    warehouse name) before the join, so both sides are reduced first.
+    Revenue is summed per order first; that aggregate comes out partitioned
+    by ``order_id``, so joining the shipment rows to it shuffles only the
+    shipments.  The final sum per warehouse name is combined map-side.
     """
     order_rev = items.groupBy("order_id").agg(F.sum("subtotal").alias("order_revenue"))
     shipped = (shipments.select("order_id", "warehouse_id")
-               .join(warehouses.select("warehouse_id", "warehouse_name"), "warehouse_id")
-               .groupBy("order_id", "warehouse_name").agg(F.count(F.lit(1)).alias("times")))
-    contrib = F.col("order_revenue") * F.col("times").cast("decimal(20,0)")
+               .join(warehouses.select("warehouse_id", "warehouse_name"), "warehouse_id"))
     return (shipped.join(order_rev, "order_id")
             .groupBy("warehouse_name")
-            .agg(F.sum(contrib).cast("decimal(38,2)").alias("revenue"))
+            .agg(F.sum("order_revenue").cast("decimal(38,2)").alias("revenue"))
             .filter(F.col("revenue").isNotNull()))
 
 
