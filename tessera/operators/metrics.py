@@ -52,12 +52,17 @@ def binary_metrics(df: DataFrame, label: str, prediction: str, positive: int = 1
 
 
 def classification_report(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """Per-class precision, recall, F1 and support, then accuracy, macro and weighted means."""
+    """Per-class precision, recall, F1 and support, then accuracy, macro and weighted means.
+
+    A missing label or prediction names no class; such a row still counts
+    against its known side (support or predictions).
+    """
     events = df.select(F.explode(F.array(
         F.struct(F.col(label).cast("string").alias("c"), F.lit(1).alias("sup"), F.lit(0).alias("pred"),
                  (F.col(label) == F.col(prediction)).cast("int").alias("tp")),
         F.struct(F.col(prediction).cast("string").alias("c"), F.lit(0).alias("sup"),
                  F.lit(1).alias("pred"), F.lit(0).alias("tp")))).alias("e")).select("e.*")
+    events = events.filter(F.col("c").isNotNull())
     per = (events.groupBy("c").agg(F.sum("sup").alias("support"), F.sum("pred").alias("predicted"),
                                    F.sum("tp").alias("tp"))
            .select(F.col("c").alias("row_name"),
