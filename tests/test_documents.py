@@ -98,3 +98,46 @@ def test_render_keeps_braces(spark):
     out = df.select(text.render("Q: {question} C: {context}", {
         "question": df.q, "context": text.F.lit("{x}")}).alias("p")).first().p
     assert out == "Q: a {context} b C: {x}"
+
+
+def _penalised_logistic(X, y):
+    """Reference optimum of 0.5|w|^2 + sum(log loss) by Newton with exact solves in row space."""
+    import numpy as np
+
+    n = X.shape[0]
+    K = X @ X.T
+    a, b = np.zeros(n), 0.0          # w = X^T a at the optimum
+    for _ in range(100):
+        m = K @ a + b
+        p = 1 / (1 + np.exp(-m))
+        r = p - y
+        ga = K @ (a + r)             # gradient in a-space: K (a + r)
+        gb = r.sum()
+        if max(np.abs(a + r).max(), abs(gb)) < 1e-10:
+            break
+        D = p * (1 - p)
+        H = np.block([[K + K @ (D[:, None] * K), (K @ D)[:, None]],
+                      [(D @ K)[None, :], np.array([[D.sum()]])]])
+        step = np.linalg.lstsq(H, -np.concatenate([ga, [gb]]), rcond=None)[0]
+        a, b = a + step[:-1], b + step[-1]
+    return 1 / (1 + np.exp(-(K @ a + b)))
+
+
+def test_text_classifier_is_near_the_penalised_optimum(spark, sf001):
+    import numpy as np
+
+    got = documents.text_classifier(spark, sf001).toPandas().set_index("doc_id")
+    pdf = duck(sf001).execute("SELECT d.doc_id, d.text, l.toxic FROM documents d "
+                              "JOIN labels l USING (doc_id) WHERE l.toxic IS NOT NULL").df()
+    pat = regex.compile(r"[\p{L}\p{N}_]{2,}")
+    toks = [pat.findall((t or "").lower()) for t in pdf.text]
+    vocab = {w: i for i, w in enumerate(sorted({w for ts in toks for w in ts}))}
+    X = np.zeros((len(pdf), len(vocab)))
+    for r, ts in enumerate(toks):
+        for w in ts:
+            X[r, vocab[w]] += 1
+    want = _penalised_logistic(X, pdf.toxic.to_numpy(dtype=float))
+    mine = got.loc[pdf.doc_id, "probability"].to_numpy()
+    # L-BFGS on raw counts converges slowly; 1000 iterations land within 0.02.
+    assert np.abs(mine - want).max() < 0.02
+    assert ((mine >= 0.5) == (want >= 0.5)).all()
