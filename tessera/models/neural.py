@@ -122,9 +122,20 @@ def train_series_forecaster(units: int = 16, epochs: int = 150, lr: float = 0.01
     return fit
 
 
-def forecast_per_series(samples: DataFrame, key: str = "stay_id", **kw) -> DataFrame:
-    """Train one recurrent forecaster per series and forecast its next value."""
-    return samples.groupBy(key).applyInPandas(train_series_forecaster(**kw), FORECAST_SCHEMA)
+def forecast_per_series(samples: DataFrame, key: str = "stay_id", partitions: int | None = None,
+                        **kw) -> DataFrame:
+    """Train one recurrent forecaster per series and forecast its next value.
+
+    Training is CPU-bound while the input is small in bytes, so the series
+    are spread over an explicit number of partitions (at least the cluster's
+    cores); adaptive execution would otherwise merge them into a few tasks.
+    """
+    spark = samples.sparkSession
+    n = partitions or 4 * spark.sparkContext.defaultParallelism
+    if n == int(spark.conf.get("spark.sql.shuffle.partitions")):
+        n += 1   # an explicit count equal to the default is folded into the planner's own shuffle
+    return (samples.repartition(n, key).groupBy(key)
+            .applyInPandas(train_series_forecaster(**kw), FORECAST_SCHEMA))
 
 
 # ------------------------------------------------------------------ variational autoencoder
