@@ -50,6 +50,17 @@ def configure(spark: SparkSession) -> None:
 _SHIPPED: set[str] = set()
 
 
+def prepare(spark: SparkSession) -> None:
+    """What every job needs of a session it is handed: a UTC clock and an importable package.
+
+    Timestamps in the tables carry no zone; with the session clock in UTC no
+    day or month boundary moves with daylight saving.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable in Python workers, wherever the driver was started.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tessera.session import ship_package
+from tessera.session import prepare
 
 _S, _L, _I, _D, _F, _B = (T.StringType(), T.LongType(), T.IntegerType(),
                           T.DoubleType(), T.FloatType(), T.BooleanType())
@@ -81,7 +81,7 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan a raw table with its declared schema."""
-    ship_package(spark)
+    prepare(spark)
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:

@@ -60,7 +60,7 @@ def validate(forms: DataFrame) -> DataFrame:
 
 def due_notices(validated: DataFrame, now: dt.datetime, days: int = 7) -> DataFrame:
     """Scheduling messages for valid submissions due within ``days`` of ``now`` (past included)."""
-    limit = F.lit(now + dt.timedelta(days=days)).cast("timestamp_ntz")
+    limit = F.lit((now + dt.timedelta(days=days)).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     due = validated.filter((F.col("status") == "valid")
                            & (F.col("install_date").cast("timestamp_ntz") <= limit))
     message = render(NOTICE_TEMPLATE, {"email": F.col("email"),
