@@ -146,15 +146,22 @@ def to_turns(chats: DataFrame, key: str = "conv_id") -> DataFrame:
 def cut_transcripts(turns: DataFrame, key: str = "conv_id", turn: str = "turn",
                     role: str = "role", text: str = "text", stop: str = "exit",
                     stop_role: str = "user", max_turns: int = 10) -> DataFrame:
-    """Turns through the first ``stop_role`` turn mentioning ``stop``, else the first ``max_turns``."""
-    conv = Window.partitionBy(key)
+    """Turns through the first ``stop_role`` turn mentioning ``stop``, else the first ``max_turns``.
+
+    The stop turn of each conversation is an aggregate (combined map-side),
+    and the first turns of the others are a per-group limit that Spark applies
+    before its shuffle, so a very long conversation never sorts on one task.
+    """
     is_stop = (F.col(role) == stop_role) & F.col(text).contains(stop)
-    stop_turn = F.min(F.when(is_stop, F.col(turn))).over(conv)
-    pos = F.row_number().over(conv.orderBy(*[F.col(c).asc_nulls_last() for c in (turn, role, text)]))
-    return (turns.withColumn("_stop", stop_turn).withColumn("_pos", pos)
-            .filter(F.when(F.col("_stop").isNotNull(), F.col(turn) <= F.col("_stop"))
-                    .otherwise(F.col("_pos") <= max_turns))
-            .drop("_stop", "_pos"))
+    stops = (turns.filter(is_stop).groupBy(key).agg(F.min(turn).alias("_stop"))
+             .filter(F.col("_stop").isNotNull()))
+    with_stop = (turns.join(stops, key)
+                 .filter(F.col(turn) <= F.col("_stop")).drop("_stop"))
+    first = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in (turn, role, text)])
+    without = (turns.join(stops.select(key), key, "left_anti")
+               .withColumn("_pos", F.row_number().over(first))
+               .filter(F.col("_pos") <= max_turns).drop("_pos"))
+    return with_stop.unionByName(without)
 
 
 def encode_tokens(df: DataFrame, key: str, text: str, vocab: DataFrame, max_len: int = 32,
