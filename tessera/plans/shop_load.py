@@ -54,26 +54,35 @@ def flag_rows(spark: SparkSession, base: str, name: str) -> DataFrame:
     return rows.select(*cols, "_copies", rule.alias("failed_rule"))
 
 
-def load_shop_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Load every shop table; returns one row of counts per table."""
+def _load_one(spark: SparkSession, base: str, name: str, tag: str) -> tuple:
+    # Cached for its three uses; lost blocks are recomputed from the scan.
+    flagged = flag_rows(spark, base, name).persist()
+    data_cols = [c for c in flagged.columns if c not in ("_copies", "failed_rule")]
+    counts = flagged.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
+        F.count_if(F.col("failed_rule").isNull()).alias("rows_loaded"),
+        F.count_if(F.col("failed_rule").isNotNull()).alias("rows_quarantined"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
+        .alias("duplicates_dropped")).first()
+    save_table(flagged.filter(F.col("failed_rule").isNull()).select(*data_cols),
+               f"shop_{name}_curated_{tag}")
+    save_table(flagged.filter(F.col("failed_rule").isNotNull()),
+               f"shop_{name}_quarantine_{tag}")
+    flagged.unpersist()
+    return (name, *counts)
+
+
+def load_shop_tables(spark: SparkSession, base: str, parallel: int = 4) -> DataFrame:
+    """Load every shop table; returns one row of counts per table.
+
+    Tables are independent, so their jobs are submitted from a few threads
+    and share the cluster instead of running one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     tag = source_tag(base)
-    stats = []
-    for name in RULES:
-        # Cached for its three uses; lost blocks are recomputed from the scan.
-        flagged = flag_rows(spark, base, name).persist()
-        data_cols = [c for c in flagged.columns if c not in ("_copies", "failed_rule")]
-        counts = flagged.agg(
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
-            F.count_if(F.col("failed_rule").isNull()).alias("rows_loaded"),
-            F.count_if(F.col("failed_rule").isNotNull()).alias("rows_quarantined"),
-            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
-            .alias("duplicates_dropped")).first()
-        save_table(flagged.filter(F.col("failed_rule").isNull()).select(*data_cols),
-                   f"shop_{name}_curated_{tag}")
-        save_table(flagged.filter(F.col("failed_rule").isNotNull()),
-                   f"shop_{name}_quarantine_{tag}")
-        flagged.unpersist()
-        stats.append((name, *counts))
+    with ThreadPoolExecutor(parallel) as pool:
+        stats = list(pool.map(lambda name: _load_one(spark, base, name, tag), RULES))
     return spark.createDataFrame(stats, "table_name string, rows_read bigint, rows_loaded bigint, "
                                         "rows_quarantined bigint, duplicates_dropped bigint")
 
