@@ -100,3 +100,25 @@ def sigmoid(c: str | Column) -> Column:
 def null_if_nan(c: str | Column) -> Column:
     c = col_of(c)
     return F.when(~F.isnan(c), c)
+
+
+def json_field(c: str | Column, field: str, default=None) -> Column:
+    """A top-level field of a JSON object held as text, or ``default`` when absent or null."""
+    value = F.get_json_object(col_of(c), f"$.{field}")
+    return value if default is None else F.coalesce(value, F.lit(default))
+
+
+def recode(c: str | Column, mapping: dict, default=None) -> Column:
+    """Map values through a fixed dictionary; unmapped values become ``default`` (or stay)."""
+    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    looked = F.try_element_at(m, col_of(c))
+    return F.coalesce(looked, F.lit(default) if default is not None else col_of(c))
+
+
+def add_days(c: str | Column, days: int) -> Column:
+    return F.date_add(col_of(c), days)
+
+
+def elapsed_days(start: str | Column, end: str | Column) -> Column:
+    """Whole days between two timestamps, truncated."""
+    return F.timestamp_diff("DAY", col_of(start), col_of(end))

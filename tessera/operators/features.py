@@ -129,3 +129,29 @@ def mini_batches(keys: DataFrame, key: str, size: int = 32, seed: int = 42) -> D
 
 def ceil_fraction(n: int, fraction: float) -> int:
     return int(math.ceil(n * fraction - 1e-9))
+
+
+def prepare_images(df: DataFrame, pixels: str, height: int, width: int, channels: int,
+                   size: int, mean: list[float] | None = None, std: list[float] | None = None,
+                   scale: float = 255.0, out: str = "image") -> DataFrame:
+    """Resize channel-major pixel arrays to ``size`` x ``size`` (nearest neighbour), scale
+    to [0, 1], normalise per channel and keep them flat, all as array expressions.
+
+    ``pixels`` holds ``channels * height * width`` values, channel by channel.
+    """
+    mean = mean or [0.0] * channels
+    std = std or [1.0] * channels
+    means = F.array(*[F.lit(float(m)) for m in mean])
+    stds = F.array(*[F.lit(float(s)) for s in std])
+
+    def pixel(i):
+        c = (i / (size * size)).cast("int")
+        y = ((i % (size * size)) / size).cast("int")
+        x = (i % size).cast("int")
+        sy = F.least((y * height / size).cast("int"), F.lit(height - 1))
+        sx = F.least((x * width / size).cast("int"), F.lit(width - 1))
+        v = F.element_at(F.col(pixels), c * (height * width) + sy * width + sx + 1).cast("double")
+        return (v / scale - F.element_at(means, c + 1)) / F.element_at(stds, c + 1)
+
+    return df.withColumn(out, F.transform(F.sequence(F.lit(0), F.lit(channels * size * size - 1)),
+                                          pixel))

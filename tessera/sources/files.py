@@ -32,7 +32,15 @@ CHAT_SCHEMA = T.StructType([
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
              na_tokens: Sequence[str] = tuple(NA_TOKENS)) -> DataFrame:
-    """Header CSV with a declared schema; missing-value tokens become null before casting."""
+    """Header CSV with a declared schema; missing-value tokens become null before casting.
+
+    Every column is read as text first, so a token such as ``NA`` in a numeric
+    column becomes null instead of failing the cast.  Legacy code pages
+    (``cp1252``) need Java's full charset list, which the session then allows.
+    """
+    if encoding.lower().replace("-", "") not in ("utf8", "usascii", "iso88591", "utf16",
+                                                 "utf16be", "utf16le", "utf32"):
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read.option("header", True).option("encoding", encoding)
            .option("multiLine", True).option("escape", '"').schema(text_schema).csv(path))
