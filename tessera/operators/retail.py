@@ -171,3 +171,15 @@ def categorical_levels(lines: DataFrame, cols: list[str]) -> DataFrame:
             .unpivot([], cols, "column_name", "value")
             .filter(F.col("value").isNotNull())
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def returns_by_country(lines: DataFrame) -> DataFrame:
+    """Cancelled-invoice lines per country: count, units and value returned, share of lines."""
+    ret = is_return()
+    return (lines.groupBy("Country")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(ret).alias("return_lines"),
+                 F.coalesce(F.sum(F.when(ret, -F.col("Quantity"))), F.lit(0)).cast("bigint")
+                 .alias("units_returned"),
+                 F.coalesce(F.sum(F.when(ret, -line_revenue())), F.lit(0.0)).alias("value_returned"))
+            .withColumn("return_share", F.col("return_lines") / F.col("lines")))

@@ -155,7 +155,7 @@ WHERE COALESCE(FLOOR(epoch(snapshot - last) / 86400), 0) > 0 AND frequency > 0 A
 RFM_COLUMNS = ["recency", "frequency", "monetary"]
 
 
-def _segments(spark: SparkSession, base: str, save: bool) -> DataFrame:
+def _segments(spark: SparkSession, base: str) -> DataFrame:
     tag = _tag(base)
     rfm = save_table(ops.rfm(_lines(spark, base)), f"retail_rfm_{tag}")
     assigned = kmeans_assign(rfm, RFM_COLUMNS, k=4, seed=42, order_by="monetary")
@@ -165,12 +165,12 @@ def _segments(spark: SparkSession, base: str, save: bool) -> DataFrame:
 
 def rfm_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
     """Four k-means segments of raw RFM values, numbered by ascending monetary centroid."""
-    return _segments(spark, base, True)
+    return _segments(spark, base)
 
 
 def rfm_segment_profile(spark: SparkSession, base: str) -> DataFrame:
     """Whole segmentation job: RFM, clusters, then the per-cluster profile (all saved)."""
-    profile = ops.segment_profile(_segments(spark, base, True))
+    profile = ops.segment_profile(_segments(spark, base))
     return save_table(profile, f"retail_rfm_profile_{_tag(base)}")
 
 
@@ -252,3 +252,20 @@ SELECT CustomerID, COUNT(InvoiceNo) AS InvoiceNo, COUNT(StockCode) AS StockCode,
        COUNT(InvoiceDate) AS InvoiceDate, COUNT(UnitPrice) AS UnitPrice, COUNT(Country) AS Country
 FROM retail_lines WHERE CustomerID IS NOT NULL GROUP BY CustomerID
 """
+
+
+def retail_returns_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of cancelled invoices per country: how many, units and value returned, their share."""
+    return ops.returns_by_country(_lines(spark, base))
+
+
+RETAIL_RETURNS_BY_COUNTRY_SQL = """
+SELECT Country, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE starts_with(InvoiceNo, 'C')) AS return_lines,
+       CAST(COALESCE(SUM(CASE WHEN starts_with(InvoiceNo, 'C') THEN -Quantity END), 0) AS BIGINT)
+         AS units_returned,
+       COALESCE(SUM(CASE WHEN starts_with(InvoiceNo, 'C') THEN -(Quantity * UnitPrice) END), 0.0)
+         AS value_returned,
+       COUNT(*) FILTER (WHERE starts_with(InvoiceNo, 'C')) / COUNT(*) AS return_share
+FROM retail_lines GROUP BY Country
+"""

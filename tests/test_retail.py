@@ -22,6 +22,7 @@ CASES = [
     (retail.retail_categorical_levels, retail.RETAIL_CATEGORICAL_LEVELS_SQL),
     (retail.retail_duplicate_rows, retail.RETAIL_DUPLICATE_ROWS_SQL),
     (retail.retail_customer_column_counts, retail.RETAIL_CUSTOMER_COLUMN_COUNTS_SQL),
+    (retail.retail_returns_by_country, retail.RETAIL_RETURNS_BY_COUNTRY_SQL),
 ]
 
 
