@@ -7,7 +7,6 @@ count rows as stored, while splits and models work on distinct accounts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import features, profile
 from tessera.sources.tables import read_table
