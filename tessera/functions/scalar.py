@@ -82,10 +82,6 @@ def norm(a: str | Column) -> Column:
     return F.sqrt(dot(a, a))
 
 
-def scale_array(a: str | Column, factor: str | Column) -> Column:
-    f = col_of(factor)
-    return F.transform(col_of(a), lambda x: x * f)
-
 
 def argmax(a: str | Column) -> Column:
     """0-based index of the largest element, the lowest index on ties."""

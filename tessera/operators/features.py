@@ -8,7 +8,6 @@ depend only on the seed and the ids: never on row order or partitioning.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -127,9 +126,6 @@ def mini_batches(keys: DataFrame, key: str, size: int = 32, seed: int = 42) -> D
             .drop("_h", "_rank"))
 
 
-def ceil_fraction(n: int, fraction: float) -> int:
-    return int(math.ceil(n * fraction - 1e-9))
-
 
 def prepare_images(df: DataFrame, pixels: str, height: int, width: int, channels: int,
                    size: int, mean: list[float] | None = None, std: list[float] | None = None,

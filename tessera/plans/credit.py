@@ -22,10 +22,6 @@ def accounts(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "credit_accounts")
 
 
-def distinct_accounts(spark: SparkSession, base: str) -> DataFrame:
-    """Accounts with identical repeated rows loaded once."""
-    return accounts(spark, base).distinct()
-
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import scalar
@@ -78,3 +79,41 @@ def test_label_encode_sorted(spark):
     df = spark.createDataFrame([("b",), ("a",), ("B",)], "c string")
     codes = {r.c: r.code for r in features.label_encode(df, "c").collect()}
     assert codes == {"B": 0, "a": 1, "b": 2}
+
+
+def test_relational_helpers(spark):
+    from tessera.operators import text
+
+    df = spark.createDataFrame([(1, None, "x"), (2, 5.0, None), (3, 1.0, "z")],
+                               "id long, `v 1` double, s string")
+    assert relational.project(df, keep=["id", "v 1"], rename={"v 1": "v"}).columns == ["id", "v"]
+    assert relational.fill_missing(df, {"s": "Unknown"}).filter("s = 'Unknown'").count() == 1
+    assert relational.drop_missing(df).count() == 1
+    order = [r.id for r in relational.sort_nulls_last(df, [("v 1", True)]).collect()]
+    assert order == [3, 2, 1]
+    assert [r.id for r in relational.semi_join(df, df.filter("id > 1"), "id").orderBy("id").collect()] == [2, 3]
+    top = relational.top_k_per_group(df.withColumn("g", F.lit(1)), ["g"], [F.desc("id")], 2)
+    assert sorted(r.id for r in top.collect()) == [2, 3]
+    pages = spark.createDataFrame([(1, 2, "b"), (1, 1, "a")], "doc long, page int, t string")
+    assert text.join_pages(pages, "doc", "page", "t").first().t == "a\n\nb"
+    names = spark.createDataFrame([("Name: Foo Example: Bar",)], "c string")
+    assert names.select(text.after_last_colon("c").alias("o")).first().o == "Bar"
+
+
+def test_standardize_and_intervals(spark):
+    import datetime as dt
+
+    from tessera.operators import series
+
+    train = spark.createDataFrame([(1.0,), (3.0,)], "x double")
+    out = features.standardize(train, ["x"])(spark.createDataFrame([(5.0,)], "x double")).first().x
+    assert out == 3.0   # (5 - 2) / 1
+    const = features.standardize(train.withColumn("x", F.lit(7.0)), ["x"])(train).collect()
+    assert [r.x for r in const] == [-6.0, -4.0]
+    back = spark.createDataFrame([(0.5, 2.0, 4.0)], "z double, m double, s double")
+    assert back.select(series.unstandardize("z", "m", "s").alias("v")).first().v == 4.0
+    ts = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23), dt.datetime(2024, 1, 3, 1))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    row = ts.select(scalar.elapsed_days("a", "b").alias("d"),
+                    scalar.add_days(F.col("a").cast("date"), 7).alias("w")).first()
+    assert row.d == 1 and row.w == dt.date(2024, 1, 8)
