@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import decontamination, likelihood, mixing, quality, rules, secrets, simhash, warc
+from tessera.llm import (decontamination, likelihood, mixing, personal_data, quality, rules, secrets, simhash,
+                         warc)
 from tessera.sources.tables import read_table
 
 
@@ -38,6 +39,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by strict patterns and by boosted trees."""
+    return personal_data.personal_data_report(read_table(spark, folder, "documents"))
+
+
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the edits between them."""
     return decontamination.benchmark_matches(
