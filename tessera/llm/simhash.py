@@ -94,7 +94,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     checkpoint_root(docs.sparkSession)
     marked = fingerprints(docs, key, text, shingle).checkpoint()
-    entries = marked.groupBy("fingerprint").agg(F.min(key).alias("node")).checkpoint()
+    # Entries are few bytes but each makes 65 slots: spread them as wide as the documents were.
+    entries = (marked.groupBy("fingerprint").agg(F.min(key).alias("node"))
+               .repartition(max(1, marked.rdd.getNumPartitions())).checkpoint())
     groups = connected_components(near_links(entries))
     of_print = entries.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component"))
