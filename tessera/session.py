@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
+import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +50,7 @@ def configure(spark: SparkSession) -> None:
     ship_package(spark)
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
 def prepare(spark: SparkSession) -> None:
@@ -61,27 +64,25 @@ def prepare(spark: SparkSession) -> None:
     ship_package(spark)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable in Python workers, wherever the driver was started.
+def ship_package(spark: SparkSession, package: str = os.path.dirname(os.path.abspath(__file__))) -> None:
+    """Make the package in a folder importable in Python workers, wherever the driver was started.
 
-    Jobs with pandas functions run library code on executors; when the
-    package is not installed there, a zip of it is added once per application.
+    Jobs with pandas functions run its code on executors; when it is not
+    installed there, a zip of it is added once per application.
     """
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if (app, package) in _SHIPPED:
         return
-    import zipfile
-
-    package = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="tessera-py-"), "tessera.zip")
+    name = os.path.basename(package)
+    target = os.path.join(tempfile.mkdtemp(prefix="tessera-py-"), f"{name}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, files in os.walk(package):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
+            for file in files:
+                if file.endswith(".py"):
+                    full = os.path.join(folder, file)
                     z.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)
+    _SHIPPED.add((app, package))
 
 
 _LOCAL_ROOT: dict[str, str] = {}
@@ -90,11 +91,14 @@ _LOCAL_ROOT: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and saved tables.
 
-    Taken from ``spark.checkpoint.dir``.  Only when the cluster names none
-    (a laptop or a test) is a fresh local folder created for this application.
+    Taken from ``spark.checkpoint.dir``.  A session on one machine that names
+    none gets a fresh local folder; executors on other machines could not see
+    such a folder, so a cluster has to name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         app = spark.sparkContext.applicationId
         if app not in _LOCAL_ROOT:
             _LOCAL_ROOT[app] = tempfile.mkdtemp(prefix="tessera-ckpt-")
@@ -120,14 +124,16 @@ def source_tag(*paths: str) -> str:
     return digest[:10]
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Save ``df`` as a named table in the shared folder and read it back.
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Save ``df`` in the shared folder, make ``name`` the table of this result, and read it back.
 
-    The table is external (its files live under the shared folder), so a
-    rerun in a new session replaces it instead of failing on a non-empty
-    location.  Reading it back cuts the lineage of what follows.
+    Every run writes a folder of its own, and the name moves only once that is
+    complete: results of earlier runs stay readable, and a failed write leaves
+    the table as it was.  Reading it back cuts the lineage of what follows.
     """
     spark = df.sparkSession
-    path = area_path(spark, "tables", name)
-    (df.write.mode(mode).format("parquet").option("path", path).saveAsTable(name))
-    return spark.read.table(name)
+    path = area_path(spark, "tables", name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
+    spark.catalog.createTable(name, path, "parquet", df.schema)
+    return spark.read.schema(df.schema).parquet(path)
