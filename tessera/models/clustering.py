@@ -32,21 +32,28 @@ def _nearest(centers: list[list[float]], features: Sequence[str]):
 
 def kmeans_assign(df: DataFrame, features: Sequence[str], k: int = 4, seed: int = 42,
                   order_by: str | None = None, out: str = "cluster",
-                  max_iter: int = 100, refine_steps: int = 50) -> DataFrame:
+                  max_iter: int = 100) -> DataFrame:
     """Assign every row to one of ``k`` clusters of ``features``.
 
     Centres (k small vectors) are the only thing brought to the driver between
     steps; rows stay on the executors.  ``df`` should be a saved table or
-    otherwise cheap to rescan, since every step reads it once.
+    otherwise cheap to rescan, since every step reads it once.  Steps go on
+    until no row moves.  An empty table gives an empty result.
     """
     features = list(features)
+    if df.isEmpty():
+        return df.withColumn(out, F.lit(0))
     order_by = order_by or features[-1]
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(
         df.select(*[F.col(f).cast("double").alias(f) for f in features]))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                    predictionCol="_cluster").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(refine_steps):
+    seen = set()
+    while True:
+        if (state := tuple(map(tuple, centers))) in seen:
+            raise ArithmeticError("k-means goes in circles: centres differ by rounding only")
+        seen.add(state)
         assigned = df.withColumn("_cluster", _nearest(centers, features))
         means = (assigned.groupBy("_cluster").agg(*[F.avg(f).alias(f) for f in features])
                  .orderBy("_cluster").collect())

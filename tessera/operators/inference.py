@@ -8,7 +8,9 @@ reach the model in Arrow batches through ``mapInPandas``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -19,14 +21,24 @@ from pyspark.sql import functions as F
 from tessera.operators import text as text_ops
 from tessera.operators import vectors
 
-_MODELS: dict[object, object] = {}
+_MODELS: dict[str, object] = {}
 
 
-def loaded(loader: Callable[[], object]) -> object:
-    """The model built by ``loader`` in this worker, building it on first use."""
-    if loader not in _MODELS:
-        _MODELS[loader] = loader()
-    return _MODELS[loader]
+@lru_cache(maxsize=256)
+def model_token(loader: Callable[[], object]) -> str:
+    """The name under which workers remember the model of ``loader``.
+
+    It is made on the driver: a loader defined in a script arrives in every
+    task as a new function, so the function itself cannot serve as a key.
+    """
+    return uuid.uuid4().hex
+
+
+def loaded(token: str, loader: Callable[[], object]) -> object:
+    """The model of a loader in this worker, built on first use."""
+    if token not in _MODELS:
+        _MODELS[token] = loader()
+    return _MODELS[token]
 
 
 def map_batches(df: DataFrame, loader: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
@@ -36,8 +48,10 @@ def map_batches(df: DataFrame, loader: Callable[[], Callable[[pd.DataFrame], pd.
     The model is a function from a pandas batch to a pandas batch with the
     columns of ``schema`` (keys included).
     """
+    token = model_token(loader)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = loaded(loader)
+        model = loaded(token, loader)
         for b in batches:
             if not b.empty:
                 yield model(b)
@@ -59,10 +73,10 @@ def embed(df: DataFrame, text: str, encoder: Callable[[], Callable] | None = Non
     """One vector per row: the caller's encoder (texts -> vectors) or the hashed default."""
     if encoder is None:
         return hashed_embedding(df, text, out, dim)
-    cols = df.columns
+    cols, token = df.columns, model_token(encoder)
 
     def encode(b: pd.DataFrame) -> pd.DataFrame:
-        vecs = loaded(encoder)(b[text].fillna("").tolist())
+        vecs = loaded(token, encoder)(b[text].fillna("").tolist())
         return b.assign(**{out: [list(map(float, v)) for v in vecs]})
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
@@ -103,9 +117,10 @@ def generate(df: DataFrame, prompt: str, generator: Callable[[], Callable],
              out: str = "answer") -> DataFrame:
     """Completions for a prompt column from a loaded generator (list of prompts -> list of texts)."""
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    token = model_token(generator)
 
     def gen(b: pd.DataFrame) -> pd.DataFrame:
-        return b.assign(**{out: list(loaded(generator)(b[prompt].fillna("").tolist()))})
+        return b.assign(**{out: list(loaded(token, generator)(b[prompt].fillna("").tolist()))})
 
     return map_batches(df, lambda: gen, f"{schema}, `{out}` string")
 

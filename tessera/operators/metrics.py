@@ -71,7 +71,8 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
                    F.col("support").cast("bigint").alias("support"), "tp"))
     per = per.withColumn("f1", _ratio(2 * F.col("precision") * F.col("recall"),
                                       F.col("precision") + F.col("recall")))
-    total = per.agg(F.sum("support").alias("n"), F.sum("tp").alias("tp"),
+    rows = df.agg(F.count(F.lit(1)).alias("rows")).scalar()  # rows without a label count too
+    total = per.agg(F.max(rows).alias("n"), F.sum("support").alias("labelled"), F.sum("tp").alias("tp"),
                     F.avg("precision").alias("mp"), F.avg("recall").alias("mr"),
                     F.avg("f1").alias("mf"),
                     F.sum(F.col("precision") * F.col("support")).alias("wp"),
@@ -83,9 +84,9 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
                  acc.alias("f1"), F.col("n").alias("support")),
         F.struct(F.lit("macro avg").alias("row_name"), F.col("mp").alias("precision"),
                  F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("n").alias("support")),
-        F.struct(F.lit("weighted avg").alias("row_name"), _ratio(F.col("wp"), F.col("n")).alias("precision"),
-                 _ratio(F.col("wr"), F.col("n")).alias("recall"),
-                 _ratio(F.col("wf"), F.col("n")).alias("f1"), F.col("n").alias("support"))))
+        F.struct(F.lit("weighted avg").alias("row_name"), _ratio(F.col("wp"), F.col("labelled")).alias("precision"),
+                 _ratio(F.col("wr"), F.col("labelled")).alias("recall"),
+                 _ratio(F.col("wf"), F.col("labelled")).alias("f1"), F.col("n").alias("support"))))
         .alias("e")).select("e.*")
     cols = ["row_name", "precision", "recall", "f1", "support"]
     return per.select(*cols).unionByName(summary.select(*cols))
@@ -146,10 +147,11 @@ def roc_curve(df: DataFrame, score: str, label: str, positive: int = 1) -> DataF
 def roc_auc(df: DataFrame, score: str, label: str, positive: int = 1) -> DataFrame:
     """P(score of a positive > score of a negative), ties counting half."""
     table = _score_table(df, score, label, positive)
-    agg = table.agg(F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg"))
+    pos = F.col("pos").cast("double")  # a product of two counts can exceed a long
+    agg = table.agg(F.sum(pos * F.col("neg_below") + 0.5 * pos * F.col("neg"))
                     .alias("_w"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     return agg.select(F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-                             F.col("_w") / (F.col("_p") * F.col("_n"))).alias("auc"))
+                             F.col("_w") / F.col("_p") / F.col("_n")).alias("auc"))
 
 
 def classification_losses(df: DataFrame, label: str, probability: str,

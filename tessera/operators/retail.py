@@ -48,7 +48,7 @@ def sales_audit(lines: DataFrame) -> DataFrame:
     rev = line_revenue()
     stats = lines.agg(
         F.count_if(sale & anon).alias("anon_sales_rows"),
-        (F.count_if(anon) / F.count(F.lit(1))).alias("anon_row_share"),
+        F.try_divide(F.count_if(anon), F.count(F.lit(1))).alias("anon_row_share"),
         F.sum(F.when(sale, rev)).alias("total_revenue"),
         F.count_if(sale).alias("_sales"),
         F.coalesce(F.sum(F.when(sale & anon, rev)), F.lit(0.0)).alias("anon_revenue"))

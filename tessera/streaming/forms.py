@@ -80,8 +80,11 @@ def notice_stream(spark: SparkSession, source: str, now: dt.datetime,
 
     ``dropDuplicates`` keeps the submission ids seen so far in the
     checkpointed state store, so a redelivery in any later batch is dropped.
+    Which notices are due depends on ``now``, so each ``now`` has a checkpoint
+    and an outbox of its own.
     """
-    checkpoint, out = stream_dirs(spark, "install_notices", source)
+    moment = f"{now:%Y%m%dT%H%M%S}"
+    checkpoint, out = stream_dirs(spark, f"install_notices_{moment}", source)
     outbox_dir, quarantine_dir = out + "/outbox", out + "/quarantine"
     forms = unique_submissions(stream_source(spark, source, FORM_SCHEMA, max_files_per_trigger))
 
@@ -94,6 +97,6 @@ def notice_stream(spark: SparkSession, source: str, now: dt.datetime,
             raise RuntimeError(f"stopped after writing batch {batch_id}")
 
     run_available(forms, checkpoint, handle)
-    tag = source_tag(source)
+    tag = f"{source_tag(source)}_{moment}"
     register(spark, f"{quarantine}_{tag}", quarantine_dir, VALIDATED_SCHEMA)
     return register(spark, f"{outbox}_{tag}", outbox_dir, NOTICE_SCHEMA)
