@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ERROR_RATE = 0.05
+ERROR_RATE = 0.08
 #: Characters of test items that are sent to every task at a time.
 BLOCK_CHARS = 8_000_000
 
