@@ -27,7 +27,7 @@ PERIOD_BLOCKS = 1000
 #: A table of sources is kept on every task, which limits what can serve as a source.
 MAX_SOURCES = 1000
 
-PLAN_TYPE = ("key string, phases array<struct<first_block: long, per_period: long, first_slot: long, "
+PLAN_TYPE = ("_source string, _phases array<struct<first_block: long, per_period: long, first_slot: long, "
              "period_slots: long, slots: array<int>>>")
 
 
@@ -104,13 +104,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
 
     ranked = exact_rank(docs, ["_order", key], hash_bucket("_order"), ["_source"], out="_rank")
     block = F.floor(F.col("_rank") / block_rows)
-    phase = F.element_at(F.filter("phases", lambda p: p["first_block"] <= F.col("_block")), -1)
+    phase = F.element_at(F.filter("_phases", lambda p: p["first_block"] <= F.col("_block")), -1)
     since: Column = F.col("_block") - F.col("_phase.first_block")
     per = F.col("_phase.per_period")
     slot = (F.col("_phase.first_slot") + F.floor(since / per) * F.col("_phase.period_slots")
             + F.get(F.col("_phase.slots"), F.pmod(since, per).cast("int")))
     return (ranked.withColumn("_block", block)
-            .join(F.broadcast(table.withColumnRenamed("key", "_source")), "_source")
+            .join(F.broadcast(table), "_source")
             .withColumn("_phase", phase).withColumn("slot", slot.cast("long"))
             .withColumn("position", F.col("slot") * block_rows + F.pmod(F.col("_rank"), F.lit(block_rows)))
-            .drop("_source", "_order", "_rank", "_block", "phases", "_phase"))
+            .drop("_source", "_order", "_rank", "_block", "_phases", "_phase"))
