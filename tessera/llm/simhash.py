@@ -65,23 +65,34 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return docs.select(key, fingerprint(text).alias("fingerprint"))
 
 
-def near_links(entries: DataFrame) -> DataFrame:
+def near_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all fingerprints at most ``MAX_BITS`` apart.
 
-    ``entries`` has one row per distinct ``fingerprint`` with its ``node``.
-    Within a slot everything links to the smallest node, once the complete
-    distance is verified; that connects what all pairs would.
+    ``prints`` has one row per distinct ``fingerprint``.  Within a slot
+    everything links to the smallest fingerprint, once the complete distance is
+    verified; that connects what all pairs would.
     """
     width = 64 // SEGMENTS
     balls = [F.col("fingerprint").bitwiseXOR(F.lit(np.uint64(1 << (s * width + i)).astype(np.int64).item()))
              for s in range(SEGMENTS) for i in range(width)]
-    slots = entries.select("node", "fingerprint",
-                           F.explode(F.array(F.col("fingerprint"), *balls)).alias("slot"))
-    met = (slots.groupBy("slot").agg(F.collect_list(F.struct("node", "fingerprint")).alias("met"))
+    slots = prints.select("fingerprint", F.explode(F.array(F.col("fingerprint"), *balls)).alias("slot"))
+    met = (slots.groupBy("slot").agg(F.collect_list("fingerprint").alias("met"))
            .filter(F.size("met") > 1).select("met", F.array_min("met").alias("low")))
-    near = met.select("low", F.explode("met").alias("other")).filter(
-        F.bit_count(F.col("low.fingerprint").bitwiseXOR(F.col("other.fingerprint"))) <= MAX_BITS)
-    return near.select(F.col("other.node").alias("a"), F.col("low.node").alias("b")).filter("a <> b")
+    return (met.select(F.explode("met").alias("a"), F.col("low").alias("b"))
+            .filter((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)))
+
+
+def grouped(marked: DataFrame, row: str) -> DataFrame:
+    """(fingerprint, first): the smallest ``row`` among all fingerprints that can be reached from each.
+
+    ``marked`` has a row per document with its ``fingerprint``.
+    """
+    prints = marked.groupBy("fingerprint").agg(F.min(row).alias("low")).checkpoint()
+    groups = connected_components(near_links(prints)).withColumnRenamed("node", "fingerprint")
+    joined = prints.join(groups, "fingerprint", "left").select(
+        "fingerprint", "low", F.coalesce("component", "fingerprint").alias("component"))
+    firsts = joined.groupBy("component").agg(F.min("low").alias("first"))
+    return joined.join(firsts, "component").select("fingerprint", "first")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -89,26 +100,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """(``key``, fingerprint, component) for every row of ``docs``.
 
     ``component`` is the smallest ``key`` that can be reached over links of at
-    most two differing bits.  Texts without words share fingerprint zero and
-    are linked like any others.  Rows that repeat a key are kept.
+    most two differing bits; it is missing where no document of the group has a
+    key.  Texts without words share fingerprint zero and are linked like any
+    others.  Rows that repeat a key are kept, and different texts under one key
+    are not linked by it.
     """
     checkpoint_root(docs.sparkSession)
     marked = fingerprints(docs, key, text, shingle).checkpoint()
-    entries = marked.groupBy("fingerprint").agg(F.min(key).alias("node")).checkpoint()
-    groups = connected_components(near_links(entries))
-    of_print = entries.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component"))
-    return marked.join(of_print, "fingerprint", "left").select(key, "fingerprint", "component")
+    return marked.join(grouped(marked, key), "fingerprint", "left").select(
+        key, "fingerprint", F.col("first").alias("component"))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of near copies: that with the smallest ``key``.
 
-    All columns stay; rows that repeat a kept key are reduced to one.
+    All columns stay.  A document counts as the one of its group by key and
+    text: rows that repeat both are reduced to one, and another text under the
+    same key, or a text without a key, has a group of its own.
     """
-    groups = near_duplicates(docs, key, text)
-    kept = groups.filter(F.col(key) == F.col("component")).select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    checkpoint_root(docs.sparkSession)
+    # A struct compares equal where both keys are missing.
+    rows = docs.withColumn("_row", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    marked = fingerprints(rows, "_row", text).checkpoint()
+    return (rows.join(grouped(marked, "_row").select(F.col("first").alias("_row")).distinct(), "_row", "left_semi")
+            .dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
