@@ -18,6 +18,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -33,6 +34,8 @@ READ_BYTES = 1 << 20
 #: Not in the standard: the length of the payload that a revisit stands for.
 LENGTH_FIELD = "WARC-Refers-To-Payload-Length"
 PAGE = "urn:page:"
+#: Why a revisit has no payload, in the words of the standard.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_TYPE = ("page_id long, url string, payload binary, payload_bytes long, payload_digest string, "
                "record_type string, refers_to long")
@@ -94,7 +97,8 @@ def with_first_copies(pages: DataFrame) -> DataFrame:
     """``pages`` as (page_id, url, payload, digest, refers_to).
 
     ``refers_to`` is the smallest page with an equal payload; it is missing on
-    that page itself and for short payloads.  A missing html is an empty payload.
+    that page itself, for short payloads, and where no page with the payload has
+    an id.  A missing html is an empty payload.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.select("page_id", "url", payload.alias("payload")).withColumn(
@@ -110,8 +114,10 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     """Write ``pages`` (see ``with_first_copies``) under ``folder``; returns (path, records).
 
     ``folder`` must be a place that all executors reach.  The archives are
-    written once, here, and not again when the result is read.
+    written once, here, and not again when the result is read.  A page without
+    an id gets a random record id.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = pafs.FileSystem.from_uri(folder)
@@ -123,12 +129,14 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
                     path, n = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
                     out = files.open_output_stream(path, compression=None)
                 revisit = not pd.isna(refers_to)
-                fields = {"WARC-Type": "revisit" if revisit else "response",
-                          "WARC-Record-ID": f"<{PAGE}{page}>", "WARC-Payload-Digest": digest(payload)}
+                name = f"urn:uuid:{uuid.uuid4()}" if pd.isna(page) else PAGE + page
+                fields = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<{name}>",
+                          "WARC-Date": date, "WARC-Payload-Digest": digest(payload)}
                 if not pd.isna(url):
                     fields["WARC-Target-URI"] = url.encode("unicode_escape").decode()
                 if revisit:
-                    fields |= {"WARC-Refers-To": f"<{PAGE}{int(refers_to)}>", LENGTH_FIELD: str(len(payload))}
+                    fields |= {"WARC-Refers-To": f"<{PAGE}{refers_to}>", "WARC-Profile": SAME_PAYLOAD,
+                               LENGTH_FIELD: str(len(payload))}
                 out.write(Record(fields, b"" if revisit else payload).packed())
                 n += 1
                 if out.tell() >= archive_bytes:
@@ -139,33 +147,44 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
             out.close()
             yield pd.DataFrame({"path": [path], "records": [n]})
 
-    return pages.select("page_id", "url", "payload", "refers_to").mapInPandas(
+    # Ids travel as strings: pandas would turn a column of numbers with gaps into floats.
+    return pages.selectExpr("string(page_id)", "url", "payload", "string(refers_to)").mapInPandas(
         write, "path string, records long").checkpoint()
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """All records of the archives listed in ``archives`` (see ``write_archives``)."""
+    """All records of the archives listed in ``archives`` (see ``write_archives``).
+
+    Record ids that name no page are read as missing.
+    """
+
+    def page(name: str | None) -> int | None:
+        number = (name or "").strip("<>").removeprefix(PAGE)
+        return int(number) if number.lstrip("-").isdecimal() else None
+
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        columns = [c.split()[0] for c in RECORD_TYPE.split(", ")]
+        return pd.DataFrame(rows, columns=columns, dtype=object).astype(
+            {"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, _ = pafs.FileSystem.from_uri(folder)
-        columns = [c.split()[0] for c in RECORD_TYPE.split(", ")]
         for batch in batches:
             for path in batch["path"]:
                 rows, size = [], 0
                 with files.open_input_stream(path, compression=None) as stream:
                     for record in read_records(stream):
                         f = record.fields
-                        number = lambda k: int(f[k].strip("<>").removeprefix(PAGE)) if k in f else None
                         url = f.get("WARC-Target-URI")
-                        rows.append((number("WARC-Record-ID"), url and url.encode().decode("unicode_escape"),
+                        rows.append((page(f["WARC-Record-ID"]), url and url.encode().decode("unicode_escape"),
                                      record.payload, int(f.get(LENGTH_FIELD, len(record.payload))),
                                      f["WARC-Payload-Digest"].removeprefix("sha256:"), f["WARC-Type"],
-                                     number("WARC-Refers-To")))
+                                     page(f.get("WARC-Refers-To"))))
                         size += len(record.payload)
                         if size >= READ_BYTES * 16 or len(rows) >= 10_000:
-                            yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                            yield table(rows)
                             rows, size = [], 0
-                yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                yield table(rows)
 
     return archives.select("path").mapInPandas(read, RECORD_TYPE)
 
