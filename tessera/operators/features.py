@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import scalars
-from tessera.operators.rank import exact_rank, hash_bucket, range_bucket, seeded_hash
+from tessera.operators.rank import exact_rank, hash_bucket, seeded_hash, with_slices
 
 
 def label_encode(levels: DataFrame, col: str, out: str = "code") -> DataFrame:
@@ -112,10 +112,10 @@ def sample_n(keys: DataFrame, key: str, n: int | None = None, fraction: float |
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 4, out: str = "fold") -> DataFrame:
     """Unshuffled class-balanced folds: within each label, keys in ascending order
     fall into ``k`` consecutive runs whose sizes differ by at most one."""
-    ranked = exact_rank(df, [key], range_bucket(df, key), groups=[label], out="_rank")
+    ranked = exact_rank(with_slices(df, key, "_slice"), [key], F.col("_slice"), groups=[label], out="_rank")
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     fold = F.floor(F.col("_rank") * F.lit(k) / F.col("_n")).cast("int")
-    return ranked.join(sizes, label).withColumn(out, fold).drop("_rank", "_n")
+    return ranked.join(sizes, label).withColumn(out, fold).drop("_rank", "_n", "_slice")
 
 
 def mini_batches(keys: DataFrame, key: str, size: int = 32, seed: int = 42) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.rank import with_slices
 from tessera.operators.relational import scalars
 
 
@@ -106,18 +107,13 @@ def regression_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
 def _score_table(df: DataFrame, score: str, label: str, positive: int = 1) -> DataFrame:
     """Per distinct score: positives, negatives, and how many of each score lower.
 
-    Prefix sums run over per-bucket totals (a few thousand rows) and then
+    Prefix sums run over per-bucket totals (a few hundred rows) and then
     inside each bucket on its own task.
     """
     s = df.select(F.col(score).cast("double").alias("t"),
                   (F.col(label) == positive).cast("int").alias("y")).filter(F.col("t").isNotNull())
     per = s.groupBy("t").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg"))
-    b = scalars(per.agg(F.min("t").alias("lo"), F.max("t").alias("hi")))
-    lo, hi = b.getField("lo"), b.getField("hi")
-    width = (hi - lo) / 1024
-    bucket = F.least(F.when(width > 0, F.floor((F.col("t") - lo) / width)).otherwise(F.lit(0)),
-                     F.lit(1023)).cast("long")
-    per = per.withColumn("_b", bucket)
+    per = with_slices(per, "t", "_b")
     tot = per.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     off = tot.select("_b", F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"),

@@ -2,7 +2,7 @@
 
 A window with no ``PARTITION BY`` sends every row to one task.  Here the rows
 are first cut into buckets by a bucket column that increases with the sort
-order (the top bits of a hash, or equal-width slices of an id range); only
+order (the top bits of a hash, or slices between quantiles of a value); only
 the per-bucket counts (a few thousand rows) are ranked globally, and every
 bucket is then ranked on its own task and shifted by its offset.
 """
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_BITS = 10  # 1024 buckets
+SLICES = 256
+_STEP = 16
 
 
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
@@ -28,17 +30,31 @@ def hash_bucket(h: str | Column, bits: int = HASH_BITS) -> Column:
     return F.shiftright(h, 64 - bits)
 
 
-def range_bucket(df: DataFrame, col: str, buckets: int = 1024) -> Column:
-    """Equal-width slices of a numeric ``col`` between its minimum and maximum.
+def cut_points(col: str) -> Column:
+    """Aggregate: values that cut ``col`` into ``SLICES`` parts of about equally many rows.
 
-    The bounds are a one-row aggregate of ``df`` inlined as a scalar subquery.
+    They come from a quantile sketch of bounded size, so an extreme value moves
+    none of them.
     """
-    b = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-    b = b.select(F.struct("lo", "hi").alias("s")).scalar()
-    lo, hi = b.getField("lo").cast("double"), b.getField("hi").cast("double")
-    width = (hi - lo) / F.lit(buckets)
-    raw = F.when(width > 0, F.floor((F.col(col).cast("double") - lo) / width)).otherwise(F.lit(0))
-    return F.least(raw, F.lit(buckets - 1)).cast("long")
+    shares = [i / SLICES for i in range(1, SLICES)]
+    return F.array_sort(F.percentile_approx(col, shares, 10 * SLICES))
+
+
+def slice_of(col: str, cuts: str) -> Column:
+    """How many values of the array ``cuts`` are at most ``col``: a number that increases with ``col``.
+
+    Every ``_STEP``-th cut is looked at first and then only the cuts between two of those.
+    """
+    passed = lambda some: F.size(F.filter(some, lambda c: c <= F.col(col)))
+    coarse = F.array(*(F.get(cuts, F.lit(i)) for i in range(_STEP - 1, SLICES - 1, _STEP)))
+    before = passed(coarse) * _STEP
+    return (before + passed(F.slice(cuts, before + 1, F.lit(_STEP)))).cast("long")
+
+
+def with_slices(df: DataFrame, col: str, out: str) -> DataFrame:
+    """``df`` with ``out``, slices of ``col`` with about equally many rows."""
+    cuts = df.agg(cut_points(col).alias("cuts")).scalar()
+    return df.withColumn("_cuts", cuts).withColumn(out, slice_of(col, "_cuts")).drop("_cuts")
 
 
 def exact_rank(df: DataFrame, order: Sequence[str | Column], bucket: Column,
@@ -59,5 +75,3 @@ def exact_rank(df: DataFrame, order: Sequence[str | Column], bucket: Column,
     return (b.join(offsets, [*groups, "_bucket"])
             .withColumn(out, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
             .drop("_bucket", "_offset"))
-
-
