@@ -73,12 +73,19 @@ def near_links(prints: DataFrame) -> DataFrame:
     verified; that connects what all pairs would.
     """
     width = 64 // SEGMENTS
-    balls = [F.col("fingerprint").bitwiseXOR(F.lit(np.uint64(1 << (s * width + i)).astype(np.int64).item()))
-             for s in range(SEGMENTS) for i in range(width)]
-    slots = prints.select("fingerprint", F.explode(F.array(F.col("fingerprint"), *balls)).alias("slot"))
-    met = (slots.groupBy("slot").agg(F.collect_list("fingerprint").alias("met"))
-           .filter(F.size("met") > 1).select("met", F.array_min("met").alias("low")))
-    return (met.select(F.explode("met").alias("a"), F.col("low").alias("b"))
+    flips = F.lit(np.array([0, *(1 << (s * width + i) for s in range(SEGMENTS) for i in range(width))],
+                           np.uint64).view(np.int64))
+    entries = (prints.select("fingerprint", F.explode(flips).alias("flip"))
+               .select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("slot"), "flip"))
+    # Few entries share a slot, so they are not combined before the shuffle.  A fingerprint is
+    # its slot with one bit flipped, so one number of 64 bits holds all fingerprints of a slot.
+    slots = (entries.repartition("slot").groupBy("slot")
+             .agg(F.bit_or("flip").alias("flips"), F.max(F.col("flip") == 0).alias("own"))
+             .filter(F.bit_count("flips") + F.col("own").cast("int") > 1))
+    met = slots.select(F.transform(
+        F.filter(flips, lambda f: F.when(f == 0, F.col("own")).otherwise(F.col("flips").bitwiseAND(f) != 0)),
+        lambda f: F.col("slot").bitwiseXOR(f)).alias("met"))
+    return (met.select(F.explode("met").alias("a"), F.array_min("met").alias("b"))
             .filter((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)))
 
 
