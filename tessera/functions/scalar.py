@@ -118,3 +118,9 @@ def add_days(c: str | Column, days: int) -> Column:
 def elapsed_days(start: str | Column, end: str | Column) -> Column:
     """Whole days between two timestamps, truncated."""
     return F.timestamp_diff("DAY", col_of(start), col_of(end))
+
+
+def json_integer(c: str | Column, field: str) -> Column:
+    """A top-level field of a JSON object held as text when it is an integer of 64 bits, else null."""
+    value = F.try_variant_get(F.try_parse_json(col_of(c)), f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 HASH_BITS = 10  # 1024 buckets
 SLICES = 256
 _STEP = 16
@@ -75,3 +77,21 @@ def exact_rank(df: DataFrame, order: Sequence[str | Column], bucket: Column,
     return (b.join(offsets, [*groups, "_bucket"])
             .withColumn(out, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
             .drop("_bucket", "_offset"))
+
+
+def numbered(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
+    """``df`` sorted by ``order`` and numbered from 1.
+
+    The sort spreads rows by all of its keys, so a frequent value is no hot
+    spot.  A row's number is its place in its partition plus the rows of the
+    partitions before, of which there is one count each.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_place", 33)  # the upper bits of the id number the partition
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.col("_offset") + F.col("_place") - F.shiftleft("_part", 33) + 1)
+            .drop("_part", "_place", "_offset"))

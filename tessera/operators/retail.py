@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.scalar import month_label, parse_timestamp
+from tessera.functions.scalar import elapsed_days, month_label, parse_timestamp
 from tessera.operators.relational import scalars, share_of_total, top_k
 
 LINE_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
@@ -183,3 +183,26 @@ def returns_by_country(lines: DataFrame) -> DataFrame:
                  .alias("units_returned"),
                  F.coalesce(F.sum(F.when(ret, -line_revenue())), F.lit(0.0)).alias("value_returned"))
             .withColumn("return_share", F.col("return_lines") / F.col("lines")))
+
+
+def return_matches(lines: DataFrame) -> DataFrame:
+    """Every product returned on an invoice with the customer's latest purchase of it until then.
+
+    Purchases and returns of a customer and product are laid out in one order
+    of time, so the match is a running maximum and no pair is ever built.
+    """
+    pair = ["CustomerID", "StockCode"]
+    known = F.col("CustomerID").isNotNull()
+    returned = (lines.filter(is_return() & known).groupBy("InvoiceNo", *pair)
+                .agg((-F.sum("Quantity")).alias("units"), F.max(parse_timestamp("InvoiceDate")).alias("at"))
+                .withColumn("sale", F.lit(None).cast("struct<at: timestamp_ntz, invoice: string>")))
+    bought = (clean_sales(lines).filter(known & F.col("StockCode").isNotNull() & F.col("InvoiceDate").isNotNull())
+              .select(*pair, F.col("InvoiceDate").alias("at"),
+                      F.struct(F.col("InvoiceDate").alias("at"), F.col("InvoiceNo").alias("invoice")).alias("sale")))
+    so_far = (Window.partitionBy(*pair).orderBy("at", F.col("sale").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (returned.unionByName(bought, allowMissingColumns=True)
+            .withColumn("match", F.max("sale").over(so_far)).filter(F.col("sale").isNull())
+            .select(F.col("InvoiceNo").alias("return_invoice"), *pair, "units", F.col("at").alias("return_date"),
+                    F.col("match.invoice").alias("sale_invoice"), F.col("match.at").alias("sale_date"),
+                    elapsed_days("match.at", "at").cast("int").alias("days")))

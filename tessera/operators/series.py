@@ -106,3 +106,26 @@ def previous_value(df: DataFrame, key: str, order: Sequence[str], value: str,
                    out: str = "previous") -> DataFrame:
     """The previous reading of the same series (null for the first)."""
     return df.withColumn(out, F.lag(value).over(_w(key, order)))
+
+
+def hourly_grid(df: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
+    """One row per series and clock hour from its first to its last reading.
+
+    A value is the latest one known by the end of the hour; NaN counts as
+    missing, and of different values at one time the largest holds.
+    ``readings`` counts the times read within the hour.  An hour's row is
+    repeated over the gap that follows it, so no calendar is joined.
+    """
+    hour = F.date_trunc("hour", time).cast("timestamp_ntz")
+    latest = [F.max(F.when(F.col(v).isNotNull() & ~F.isnan(v), F.struct(F.col(time).alias("t"), F.col(v).alias("v"))))
+              .getField("v").alias(v) for v in values]
+    hours = (df.filter(F.col(time).isNotNull()).groupBy(key, hour.alias("_hour"))
+             .agg(*latest, F.countDistinct(time).alias("_seen")))
+    w = _w(key, ["_hour"])
+    step = F.expr("INTERVAL 1 HOUR")
+    known = hours.select(key, "_hour", "_seen", F.lead("_hour").over(w).alias("_next"),
+                         *[F.last(v, ignorenulls=True).over(w).alias(v) for v in values])
+    until = F.coalesce(F.col("_next") - step, F.col("_hour"))
+    return (known.withColumn("hour", F.explode(F.sequence(F.col("_hour"), until, step)))
+            .select(key, "hour", *values,
+                    F.when(F.col("hour") == F.col("_hour"), F.col("_seen")).otherwise(F.lit(0)).alias("readings")))

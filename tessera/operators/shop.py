@@ -8,10 +8,13 @@ per customer and month), so the joins move pre-reduced rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import month_index, month_start, round_ratio_half_up
+from tessera.operators.rank import numbered
 
 CANCELLED = "Cancelled"
 
@@ -264,3 +267,51 @@ def customer_order_history(customers: DataFrame, orders: DataFrame, items: DataF
                     F.coalesce("active_orders", zero).alias("active_orders"),
                     "first_order", "last_order",
                     F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue")))
+
+
+def inventory_snapshot(counts: DataFrame, as_of: dt.date) -> DataFrame:
+    """What the latest count up to the end of ``as_of`` found, per product and warehouse.
+
+    Of several counts of a pair at the same time the largest quantity holds.
+    """
+    known = counts.filter(F.col("quantity").isNotNull()
+                          & (F.col("counted_at") < F.lit(as_of + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    latest = known.groupBy("product_id", "warehouse_id").agg(
+        F.max(F.struct("counted_at", "quantity")).alias("latest"))
+    return latest.select("product_id", "warehouse_id", "latest.quantity", "latest.counted_at")
+
+
+def unshipped_queue(orders: DataFrame, items: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Pending orders without a shipment, numbered by value (unknown last), then age."""
+    waiting = (orders.filter(F.col("order_status") == "Pending")
+               .join(shipments.select("order_id"), "order_id", "left_anti"))
+    values = items.groupBy("order_id").agg(F.sum("subtotal").cast("decimal(38,2)").alias("value"))
+    queue = waiting.join(values, "order_id", "left").select("order_id", "customer_id", "order_date", "value")
+    order = [F.desc_nulls_last("value"), F.asc_nulls_last("order_date"), F.asc_nulls_last("order_id")]
+    return numbered(queue, order).select("position", *queue.columns)
+
+
+def churn_table(customers: DataFrame, orders: DataFrame, items: DataFrame, cutoff: dt.date,
+                feature_months: int = 6, label_months: int = 3) -> DataFrame:
+    """Spend, visits and discount use in the months before ``cutoff``, and who left after it.
+
+    Orders from ``cutoff`` on only decide ``churn``, so the features cannot
+    leak what the label tells.
+    """
+    day = F.lit(cutoff)
+    start, end = (F.add_months(day, m).cast("timestamp_ntz") for m in (-feature_months, label_months))
+    lines = items.groupBy("order_id").agg(F.sum("subtotal").alias("spend"),
+                                          F.count_if(F.col("discount") > 0).alias("discounted"))
+    before = F.col("order_date") < day.cast("timestamp_ntz")
+    people = (orders.filter(active_order() & (F.col("order_date") >= start) & (F.col("order_date") < end))
+              .join(lines, "order_id", "left").groupBy("customer_id")
+              .agg(F.count_if(before).alias("visits"), F.count_if(~before).alias("later"),
+                   F.sum(F.when(before, F.col("spend"))).alias("spend"),
+                   F.sum(F.when(before, F.col("discounted"))).alias("discounted"))
+              .filter("visits > 0"))
+    return customers.select("customer_id").join(people, "customer_id").select(
+        "customer_id",
+        (F.coalesce(F.col("spend").cast("double"), F.lit(0.0)) / feature_months).alias("monthly_spend"),
+        (F.col("visits") / feature_months).alias("visits_per_month"),
+        F.coalesce("discounted", F.lit(0)).alias("discount_usage"),
+        (F.col("later") == 0).cast("int").alias("churn"))

@@ -68,9 +68,13 @@ def chunk_text(df: DataFrame, key: str, text: str, max_chars: int = 800) -> Data
 
 
 def join_pages(df: DataFrame, key: str, page: str, text: str, sep: str = "\n\n") -> DataFrame:
-    """Pages of a document in order, joined by a blank line."""
-    ordered = F.array_sort(F.collect_list(F.struct(F.col(page).alias("p"), F.col(text).alias("t"))))
-    return df.groupBy(key).agg(F.array_join(F.transform(ordered, lambda s: s["t"]), sep).alias(text))
+    """(``key``, pages, ``text``): the pages of each document in order, joined by a blank line.
+
+    A page without text counts as an empty one.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(page).alias("p"), F.coalesce(text, F.lit("")).alias("t"))))
+    return df.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("pages"),
+                               F.array_join(F.transform(ordered, lambda s: s["t"]), sep).alias(text))
 
 
 def build_context(hits: DataFrame, key: str, rank: str, text: str, k: int = 2,

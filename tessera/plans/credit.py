@@ -7,9 +7,13 @@ count rows as stored, while splits and models work on distinct accounts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions.scalar import recode
 from tessera.operators import features, profile
-from tessera.sources.tables import read_table
+from tessera.operators.relational import share_of_total
+from tessera.session import save_table, source_tag
+from tessera.sources.tables import read_table, table_path
 
 CATEGORICAL = ["sex", "education", "marriage"] + [f"pay_{i}" for i in range(1, 7)]
 AMOUNTS = (["limit_bal", "age"] + [f"bill_amt{i}" for i in range(1, 7)]
@@ -145,3 +149,30 @@ def credit_stratified_folds(spark: SparkSession, base: str) -> DataFrame:
     """Four class-balanced unshuffled folds in ascending account order."""
     keys = accounts(spark, base).select(KEY, LABEL).distinct()
     return features.stratified_folds(keys, KEY, LABEL, 4).select(KEY, LABEL, "fold")
+
+
+def credit_model_table(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts ready for default models: rare codes merged, numbers before categories, the target last.
+
+    The share of each target value is saved as a table beside it.
+    """
+    df = (accounts(spark, base).distinct()
+          .withColumn("education", recode("education", {4: 0, 5: 0, 6: 0}))
+          .withColumn("marriage", recode("marriage", {0: 3}))
+          .withColumnRenamed(LABEL, "target"))
+    categories = ["sex", "education", "marriage", *[f"pay_{i}" for i in range(1, 7)]]
+    numbers = [c for c in df.columns if c not in (KEY, "target", *categories)]
+    df = df.select(KEY, *numbers, *categories, "target")
+    shares = share_of_total(df.groupBy("target").agg(F.count(F.lit(1)).alias("accounts")), "accounts", "share", 1.0)
+    save_table(shares, f"credit_target_shares_{source_tag(table_path(base, 'credit_accounts'))}")
+    return df
+
+
+CREDIT_MODEL_TABLE_SQL = """
+SELECT account_id, limit_bal, age, bill_amt1, bill_amt2, bill_amt3, bill_amt4, bill_amt5, bill_amt6,
+       pay_amt1, pay_amt2, pay_amt3, pay_amt4, pay_amt5, pay_amt6, sex,
+       CASE WHEN education IN (4, 5, 6) THEN 0 ELSE education END AS education,
+       CASE WHEN marriage = 0 THEN 3 ELSE marriage END AS marriage,
+       pay_1, pay_2, pay_3, pay_4, pay_5, pay_6, default_next_month AS target
+FROM (SELECT DISTINCT * FROM credit_accounts)
+"""

@@ -269,3 +269,22 @@ SELECT Country, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE starts_with(InvoiceNo, 'C')) / COUNT(*) AS return_share
 FROM retail_lines GROUP BY Country
 """
+
+
+def retail_return_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Returned products with the purchase they most likely undo and the days between."""
+    return ops.return_matches(_lines(spark, base))
+
+
+RETAIL_RETURN_MATCHES_SQL = f"""
+WITH r AS (
+  SELECT InvoiceNo AS return_invoice, CustomerID, StockCode, CAST(-SUM(Quantity) AS BIGINT) AS units,
+         MAX(try_strptime(InvoiceDate, '%m/%d/%Y %H:%M')) AS return_date
+  FROM retail_lines WHERE starts_with(InvoiceNo, 'C') AND CustomerID IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT DISTINCT CustomerID, StockCode, InvoiceNo, InvoiceDate FROM ({_SALES_SQL}))
+SELECT r.*, s.InvoiceNo AS sale_invoice, s.InvoiceDate AS sale_date,
+       CAST(FLOOR(date_diff('second', s.InvoiceDate, return_date) / 86400) AS INTEGER) AS days
+FROM r LEFT JOIN s ON s.CustomerID = r.CustomerID AND s.StockCode = r.StockCode AND s.InvoiceDate <= return_date
+QUALIFY ROW_NUMBER() OVER (PARTITION BY return_invoice, r.CustomerID, r.StockCode
+                           ORDER BY s.InvoiceDate DESC NULLS LAST, s.InvoiceNo DESC) = 1
+"""

@@ -123,3 +123,23 @@ def vitals_recurrent_forecast(spark: SparkSession, base: str, units: int = 16,
     data = samples.join(last, KEY).select(KEY, "sample", "inputs", "target", "split",
                                           "last_inputs", "last_time")
     return forecast_per_series(data, KEY, units=units, epochs=epochs)
+
+
+def vitals_hourly_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Every hour of every stay with the last known value of each vital sign."""
+    return ops.hourly_grid(read_table(spark, base, "vitals"), KEY, "charted_at", VITALS)
+
+
+_LATEST_SQL = ", ".join(
+    f"max({{'t': charted_at, 'v': {v}}}) FILTER (WHERE {v} IS NOT NULL AND NOT isnan({v})) AS {v}" for v in VITALS)
+_FILLED_SQL = ", ".join(f"(LAST_VALUE({v} IGNORE NULLS) OVER w).v AS {v}" for v in VITALS)
+
+VITALS_HOURLY_GRID_SQL = f"""
+WITH h AS (SELECT stay_id, date_trunc('hour', charted_at) AS hour, {_LATEST_SQL},
+                  COUNT(DISTINCT charted_at) AS readings
+           FROM vitals WHERE charted_at IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT stay_id, unnest(generate_series(MIN(hour), MAX(hour), INTERVAL 1 HOUR)) AS hour FROM h GROUP BY stay_id)
+SELECT g.stay_id, g.hour, {_FILLED_SQL}, COALESCE(h.readings, 0) AS readings
+FROM g LEFT JOIN h ON h.stay_id IS NOT DISTINCT FROM g.stay_id AND h.hour = g.hour
+WINDOW w AS (PARTITION BY g.stay_id ORDER BY g.hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

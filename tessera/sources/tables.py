@@ -32,6 +32,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "warehouses": _schema(("warehouse_id", _L), ("warehouse_name", _S), ("region", _S)),
     "stock_levels": _schema(
         ("product_id", _L), ("warehouse_id", _L), ("quantity", _I), ("counted_at", _TS)),
+    "stock_counts": _schema(
+        ("product_id", _L), ("warehouse_id", _L), ("quantity", _I), ("counted_at", _TS)),
     "shop_customers": _schema(
         ("customer_id", _L), ("first_name", _S), ("last_name", _S), ("email", _S),
         ("registration_date", T.DateType()), ("loyalty_tier", _S),
@@ -70,6 +72,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "benchmark": _schema(("item_id", _L), ("text", _S)),
     "conversations": _schema(
         ("conv_id", _L), ("turn", _L), ("role", _S), ("text", _S)),
+    "events": _schema(
+        ("event_id", _L), ("ts", _TS), ("user_id", _L), ("event_type", _S), ("value", _D), ("props", _S)),
     "pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
 }
 

@@ -16,7 +16,7 @@ import duckdb
 TABLES = ["retail_lines", "products", "warehouses", "stock_levels", "shop_customers",
           "shop_orders", "order_items", "shipments", "flight_states", "install_requests",
           "credit_accounts", "vitals", "documents", "labels", "embeddings", "benchmark",
-          "conversations", "pages"]
+          "conversations", "pages", "stock_counts", "events"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
