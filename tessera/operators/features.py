@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,3 +153,39 @@ def prepare_images(df: DataFrame, pixels: str, height: int, width: int, channels
 
     return df.withColumn(out, F.transform(F.sequence(F.lit(0), F.lit(channels * size * size - 1)),
                                           pixel))
+
+
+def _stretch(length: int, size: int) -> np.ndarray:
+    """The matrix that resamples ``length`` cells to ``size``, linearly between cell centres."""
+    at = np.clip((np.arange(size) + 0.5) * length / size - 0.5, 0, length - 1)
+    low = np.minimum(at.astype(int), max(length - 2, 0))
+    out = np.zeros((size, length))
+    out[np.arange(size), low] = 1 - (at - low)
+    out[np.arange(size), np.minimum(low + 1, length - 1)] += at - low
+    return out
+
+
+def smooth_images(df: DataFrame, pixels: str, height: int, width: int, size: int, mean: Sequence[float],
+                  std: Sequence[float], scale: float = 255.0, out: str = "pixels") -> DataFrame:
+    """Resize channel-major images to ``size`` x ``size`` by bilinear interpolation and normalise each channel.
+
+    There is one ``mean`` and ``std`` per channel, applied after dividing by
+    ``scale``.  The result stays flat and channel-major; it is missing for an
+    image that is missing, of another length, or holds a missing value.
+    """
+    rows, cols = _stretch(height, size), _stretch(width, size).T
+    centre, spread = (np.asarray(v, float)[:, None, None] for v in (mean, std))
+    cells = len(mean) * height * width
+
+    @F.pandas_udf("array<double>")
+    def resized(images: pd.Series) -> pd.Series:
+        if images.empty:
+            return images
+        stack = np.stack(images).astype(float).reshape(-1, len(mean), height, width)
+        return pd.Series(list(((rows @ stack @ cols / scale - centre) / spread).reshape(len(stack), -1)))
+
+    whole = (F.size(pixels) == cells) & ~F.exists(pixels, lambda v: v.isNull() | F.isnan(v))
+    blank = F.array_repeat(F.lit(0.0), cells)
+    valid = F.coalesce(whole, F.lit(False))
+    values = resized(F.when(valid, F.col(pixels).cast("array<double>")).otherwise(blank))
+    return df.withColumn("_valid", valid).withColumn(out, F.when(F.col("_valid"), values)).drop("_valid")

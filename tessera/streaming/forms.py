@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.scalar import strip
-from tessera.session import source_tag
+from tessera.session import save_table, source_tag
 from tessera.operators.text import render
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.sinks import register, run_available, stream_dirs, stream_source, write_batch
+from tessera.streaming.sinks import read_batches, register, run_available, stream_dirs, stream_source, write_batch
 
 FORM_SCHEMA = SCHEMAS["install_requests"]
 
@@ -43,16 +43,19 @@ def parse_install_date(c: Column) -> Column:
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def rejection() -> Column:
+    """Why a submission is rejected; null for a valid one."""
+    email, raw_date = strip(F.col("email_address")), F.col("preferred_install_date")
+    return (F.when(email.isNull() | (email == ""), F.lit("missing email"))
+            .when(raw_date.isNull() | (strip(raw_date) == ""), F.lit("missing install date"))
+            .when(parse_install_date(raw_date).isNull(), F.lit("bad install date")))
+
+
 def validate(forms: DataFrame) -> DataFrame:
     """Status and reason for every submission (no de-duplication here)."""
-    email = strip(F.col("email_address"))
-    raw_date = F.col("preferred_install_date")
-    date = parse_install_date(raw_date)
-    reason = (F.when(email.isNull() | (email == ""), F.lit("missing email"))
-              .when(raw_date.isNull() | (strip(raw_date) == ""), F.lit("missing install date"))
-              .when(date.isNull(), F.lit("bad install date")))
-    return (forms.select("submission_id", "submitted_at", email.alias("email"),
-                         date.alias("install_date"), reason.alias("reason"))
+    return (forms.select("submission_id", "submitted_at", strip("email_address").alias("email"),
+                         parse_install_date(F.col("preferred_install_date")).alias("install_date"),
+                         rejection().alias("reason"))
             .withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid"))
                         .otherwise(F.lit("rejected")))
             .select("submission_id", "submitted_at", "email", "install_date", "status", "reason"))
@@ -100,3 +103,36 @@ def notice_stream(spark: SparkSession, source: str, now: dt.datetime,
     tag = f"{source_tag(source)}_{moment}"
     register(spark, f"{quarantine}_{tag}", quarantine_dir, VALIDATED_SCHEMA)
     return register(spark, f"{outbox}_{tag}", outbox_dir, NOTICE_SCHEMA)
+
+
+SEEN_SCHEMA = T.StructType([
+    T.StructField("submission_id", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("form_mode", T.StringType()), T.StructField("is_valid", T.BooleanType()),
+    T.StructField("batch_id", T.LongType())])
+
+
+def daily_counts_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid and rejected submissions per day and form mode, each submission counted once.
+
+    A batch writes the submissions that no earlier batch has seen, and only
+    reads what batches before it wrote, so a replayed batch gives the same.
+    The watermark reports how far the stream has come; no operator drops rows
+    behind it, so late submissions correct their day.
+    """
+    checkpoint, out = stream_dirs(spark, "install_daily_counts", source)
+    forms = (stream_source(spark, source, FORM_SCHEMA, max_files_per_trigger)
+             .withColumn("event_time", F.col("submitted_at").cast("timestamp"))  # watermarks need a time with a zone
+             .withWatermark("event_time", "1 day"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = read_batches(batch.sparkSession, out, SEEN_SCHEMA).filter(F.col("batch_id") < batch_id)
+        fresh = (unique_submissions(batch)
+                 .join(seen.select(F.col("submission_id").alias("old")),
+                       F.col("submission_id").eqNullSafe(F.col("old")), "left_anti"))
+        write_batch(fresh.select("submission_id", F.col("submitted_at").cast("date").alias("day"), "form_mode",
+                                 rejection().isNull().alias("is_valid")), out, batch_id)
+
+    run_available(forms, checkpoint, handle)
+    counts = read_batches(spark, out, SEEN_SCHEMA).groupBy("day", "form_mode").agg(
+        F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("rejected"))
+    return save_table(counts, f"install_daily_counts_{source_tag(source)}")

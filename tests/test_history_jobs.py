@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.operators import series, shop as shop_ops
 from tessera.operators.rank import numbered
 from tessera.plans import credit, events, retail, shop, streams, vitals
+from tessera.streaming import forms
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -18,6 +19,7 @@ CASES = [
     (shop.unshipped_order_queue, shop.UNSHIPPED_ORDER_QUEUE_SQL),
     (shop.churn_training_table, shop.CHURN_TRAINING_TABLE_SQL),
     (streams.flight_track_gaps, streams.FLIGHT_TRACK_GAPS_SQL),
+    (streams.install_request_daily_counts, streams.INSTALL_REQUEST_DAILY_COUNTS_SQL),
     (retail.retail_return_matches, retail.RETAIL_RETURN_MATCHES_SQL),
     (credit.credit_model_table, credit.CREDIT_MODEL_TABLE_SQL),
     (vitals.vitals_hourly_grid, vitals.VITALS_HOURLY_GRID_SQL),
@@ -60,3 +62,19 @@ def test_hours_without_readings_keep_the_last_value(spark):
                                  "stay long, t string, hr double").withColumn("t", F.col("t").cast("timestamp_ntz"))
     got = [(r.hour.hour, r.hr, r.readings) for r in series.hourly_grid(rows, "stay", "t", ["hr"]).orderBy("hour").collect()]
     assert got == [(10, 60.0, 1), (11, 60.0, 0), (12, 70.0, 1)]
+
+
+def test_daily_counts_over_several_deliveries(spark, scratch):
+    """Submissions made up for the test; the second delivery repeats one and brings one for an early day."""
+    def deliver(*rows):
+        spark.createDataFrame(rows, "submission_id string, t string, email_address string, "
+                                    "preferred_install_date string, form_mode string").select(
+            "submission_id", F.col("t").cast("timestamp_ntz").alias("submitted_at"), "email_address",
+            "preferred_install_date", "form_mode").write.mode("append").parquet(scratch + "/forms")
+        got = forms.daily_counts_stream(spark, scratch + "/forms").collect()
+        return sorted((str(r.day), r.form_mode, r.valid, r.rejected) for r in got)
+
+    first = ("a", "2024-05-09 10:00", "a@example.org", "2024-06-01", "web")
+    assert deliver(first, ("b", "2024-05-09 11:00", " ", "2024-06-01", "web")) == [("2024-05-09", "web", 1, 1)]
+    assert deliver(first, ("c", "2024-01-02 08:00", "c@example.org", "2024-02-30", "web")) == [
+        ("2024-01-02", "web", 0, 1), ("2024-05-09", "web", 1, 1)]
