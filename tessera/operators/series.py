@@ -129,3 +129,22 @@ def hourly_grid(df: DataFrame, key: str, time: str, values: Sequence[str]) -> Da
     return (known.withColumn("hour", F.explode(F.sequence(F.col("_hour"), until, step)))
             .select(key, "hour", *values,
                     F.when(F.col("hour") == F.col("_hour"), F.col("_seen")).otherwise(F.lit(0)).alias("readings")))
+
+
+def outside_band(df: DataFrame, keys: Sequence[str], time: str, value: str, size: int = 7,
+                 width: float = 3.0) -> DataFrame:
+    """Readings further than ``width`` deviations from the mean of the ``size`` readings before them.
+
+    A series is its distinct pairs of time and value.  Readings without either
+    are left out, and the first ``size`` of a series have no band.
+    """
+    readings = (df.select(*keys, time, value).filter(F.col(time).isNotNull() & F.col(value).isNotNull()
+                                                     & ~F.isnan(value)).distinct())
+    recent = Window.partitionBy(*keys).orderBy(time, value).rowsBetween(-size, -1)
+    number = F.col(value).cast("double")
+    reach = F.lit(width) * (F.stddev_pop(number).over(recent) + F.lit(1e-8))
+    mean = F.avg(number).over(recent)
+    return (readings.withColumns({"lower": mean - reach, "upper": mean + reach,
+                                  "_before": F.count(F.lit(1)).over(recent)})
+            .filter((F.col("_before") == size) & ((number < F.col("lower")) | (number > F.col("upper"))))
+            .drop("_before"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import series as ops
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
+from tessera.streaming.readings import anomaly_stream
 
 KEY = "stay_id"
 VITALS = ["hr", "bp", "o2", "resp", "temp"]
@@ -143,3 +144,21 @@ SELECT g.stay_id, g.hour, {_FILLED_SQL}, COALESCE(h.readings, 0) AS readings
 FROM g LEFT JOIN h ON h.stay_id IS NOT DISTINCT FROM g.stay_id AND h.hour = g.hour
 WINDOW w AS (PARTITION BY g.stay_id ORDER BY g.hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def vitals_anomaly_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Readings outside the band of the seven before them, kept current as readings stream in."""
+    return anomaly_stream(spark, table_path(base, "vitals"), VITALS)
+
+
+VITALS_ANOMALY_FLAGS_SQL = """
+WITH r AS (SELECT DISTINCT stay_id, vital, charted_at, value
+           FROM (UNPIVOT vitals ON hr, bp, o2, resp, temp INTO NAME vital VALUE value)
+           WHERE charted_at IS NOT NULL AND NOT isnan(value)),
+b AS (SELECT *, COUNT(*) OVER w AS n, AVG(CAST(value AS DOUBLE)) OVER w AS mean,
+             3 * (STDDEV_POP(CAST(value AS DOUBLE)) OVER w + 1e-8) AS reach
+      FROM r WINDOW w AS (PARTITION BY stay_id, vital ORDER BY charted_at, value
+                          ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT stay_id, vital, charted_at, value, mean - reach AS lower, mean + reach AS upper
+FROM b WHERE n = 7 AND (value < mean - reach OR value > mean + reach)
+"""

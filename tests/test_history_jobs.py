@@ -23,6 +23,7 @@ CASES = [
     (retail.retail_return_matches, retail.RETAIL_RETURN_MATCHES_SQL),
     (credit.credit_model_table, credit.CREDIT_MODEL_TABLE_SQL),
     (vitals.vitals_hourly_grid, vitals.VITALS_HOURLY_GRID_SQL),
+    (vitals.vitals_anomaly_flags, vitals.VITALS_ANOMALY_FLAGS_SQL),
     (events.event_property_report, events.EVENT_PROPERTY_REPORT_SQL),
 ]
 
