@@ -1,21 +1,24 @@
 """Interleaves sources so that every stretch of the corpus follows target weights.
 
-Rows are dealt out in blocks.  A source of share w owes its i-th block no
-earlier than slot (i - 1) / w and no later than slot i / w, the windows of
-proportionate-fair (Pfair) scheduling.  Filling each slot with the released
-block of the earliest deadline meets all deadlines, so at no point is a source
-a whole block ahead of its share or behind it.
-
-Shares are whole numbers of blocks per period, and a period ends with all
-sources exactly at their share, so one period is laid out and repeated.  When
-a source runs out, the others go on by their own weights in a new period.
+Rows are dealt out in blocks.  In the ideal mix all sources advance at once and
+split every slot by their shares; what a source no longer needs once it is used
+up goes to the others by theirs.  A block is due in the slots that the ideal
+mix works on it, the windows of proportionate-fair (Pfair) scheduling.  Filling
+each slot with the released block of the earliest deadline meets all deadlines,
+so at no point is a source a whole block ahead of its share or behind it.
+
+Shares are whole numbers of blocks per period.  As long as no source runs out,
+the windows repeat with the period, so one period is laid out and repeated.
 What has to be laid out depends on the sources and never on the rows.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping
+from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +30,9 @@ PERIOD_BLOCKS = 1000
 #: A table of sources is kept on every task, which limits what can serve as a source.
 MAX_SOURCES = 1000
 
-PLAN_TYPE = ("_source string, _phases array<struct<first_block: long, per_period: long, first_slot: long, "
-             "period_slots: long, slots: array<int>>>")
+STARTS_TYPE = "_source string, _starts array<long>"
+PHASES_TYPE = ("_source string, _phase int, _first_block long, _per_period long, _first_slot long, "
+               "_period_slots long, _slots array<int>")
 
 
 def quanta(weights: Mapping[str, float], period: int = PERIOD_BLOCKS) -> dict[str, int]:
@@ -37,17 +41,51 @@ def quanta(weights: Mapping[str, float], period: int = PERIOD_BLOCKS) -> dict[st
     return {k: max(1, round(period * w / total)) for k, w in weights.items()}
 
 
-def fair_period(shares: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one period, by earliest deadline among released blocks."""
-    length = sum(shares.values())
-    blocks = sorted(((i * length // n, -(-(i + 1) * length // n), k)
-                     for k, n in shares.items() for i in range(n)), reverse=True)
+class Turn(NamedTuple):
+    """A time of the ideal mix in which no source runs out, and the source that runs out at its end."""
+
+    blocks: int
+    share: int
+    used_up: int  # blocks of the sources that ran out before
+    period: int   # shares of the sources that are left
+
+
+def ideal_turns(blocks: Mapping[str, int], shares: Mapping[str, int]) -> list[Turn]:
+    """The turns of the ideal mix, in order."""
+    turns, used_up, period = [], 0, sum(shares[k] for k in blocks)
+    for k in sorted(blocks, key=lambda k: Fraction(blocks[k], shares[k])):
+        turns.append(Turn(blocks[k], shares[k], used_up, period))
+        used_up += blocks[k]
+        period -= shares[k]
+    return turns
+
+
+def due_slots(turns: list[Turn], share: int, block: int) -> tuple[int, int]:
+    """The slot in which the ideal mix starts a block of a source, and the one before which it ends it."""
+
+    def reached(i: int) -> int:
+        turn = turns[bisect_left(turns, True, key=lambda t: i * t.share <= share * t.blocks)]
+        return turn.used_up * share + turn.period * i
+
+    return reached(block) // share, -(-reached(block + 1) // share)
+
+
+def deal(due: Callable[[str, int], tuple[int, int]], blocks: Mapping[str, int], given: Mapping[str, int],
+         first_slot: int, length: int) -> dict[str, list[int]]:
+    """The slots of each source in a stretch, by earliest deadline among released blocks.
+
+    ``given`` is how many blocks of each source lie before the stretch.
+    """
+    waiting = [(*due(k, i), k, i) for k, i in given.items() if i < blocks[k]]
+    heapq.heapify(waiting)
     ready: list[tuple[int, str]] = []
-    slots: dict[str, list[int]] = {k: [] for k in shares}
+    slots: dict[str, list[int]] = {k: [] for k in given}
     for slot in range(length):
-        while blocks and blocks[-1][0] <= slot:
-            _, deadline, key = blocks.pop()
+        while waiting and waiting[0][0] <= first_slot + slot:
+            _, deadline, key, i = heapq.heappop(waiting)
             heapq.heappush(ready, (deadline, key))
+            if i + 1 < blocks[key]:
+                heapq.heappush(waiting, (*due(key, i + 1), key, i + 1))
         slots[heapq.heappop(ready)[1]].append(slot)
     return slots
 
@@ -55,21 +93,27 @@ def fair_period(shares: Mapping[str, int]) -> dict[str, list[int]]:
 def lay_out(blocks: Mapping[str, int], shares: Mapping[str, int]) -> dict[str, list[tuple]]:
     """The phases of each source: from which block on which slots of which period are its own.
 
-    ``blocks`` is how many blocks each source has.  A phase repeats one period
-    for as long as no source runs out in it; its last period may hold fewer
-    blocks of the source that ends.
+    ``blocks`` is how many blocks each source has.  A period that gives every
+    source its share ends as it began, so it is repeated until a block is due
+    after the next source has run out.
     """
-    left = {k: n for k, n in blocks.items() if n > 0}
-    phases: dict[str, list[tuple]] = {k: [] for k in left}
+    blocks = {k: n for k, n in blocks.items() if n > 0}
+    turns, total = ideal_turns(blocks, shares), sum(blocks.values())
+    due = lambda k, i: due_slots(turns, shares[k], i)
+    given = dict.fromkeys(blocks, 0)
+    phases: dict[str, list[tuple]] = {k: [] for k in blocks}
     first_slot = 0
-    while left:
-        now = {k: min(shares[k], n) for k, n in left.items()}
-        times = min(left[k] // n for k, n in now.items())
-        length = sum(now.values())
-        for k, slots in fair_period(now).items():
-            phases[k].append((blocks[k] - left[k], now[k], first_slot, length, slots))
+    while first_slot < total:
+        turn = next(t for t in turns if (first_slot - t.used_up) * t.share < t.period * t.blocks)
+        length, times = min(turn.period, total - first_slot), 1
+        slots = {k: s for k, s in deal(due, blocks, given, first_slot, length).items() if s}
+        if length == turn.period and all(len(s) == shares[k] for k, s in slots.items()):
+            steady = turn.used_up + turn.period * (turn.blocks - turn.share) // turn.share
+            times = max(1, (steady - first_slot) // length)
+        for k, s in slots.items():
+            phases[k].append((given[k], len(s), first_slot, length, s))
+            given[k] += times * len(s)
         first_slot += times * length
-        left = {k: n - times * now[k] for k, n in left.items() if n > times * now[k]}
     return phases
 
 
@@ -100,17 +144,18 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
             raise ValueError("weights must be positive")
         wanted = {k: given.get(k, min(given.values())) for k in counts}
     plan = lay_out({k: -(-n // block_rows) for k, n in counts.items()}, quanta(wanted) if wanted else {})
-    table = spark.createDataFrame([(k, p) for k, p in plan.items()], PLAN_TYPE)
+    starts = spark.createDataFrame([(k, [p[0] for p in phases]) for k, phases in plan.items()], STARTS_TYPE)
+    phases = spark.createDataFrame([(k, i, *p) for k, phases in plan.items() for i, p in enumerate(phases, 1)],
+                                   PHASES_TYPE)
 
     ranked = exact_rank(docs, ["_order", key], hash_bucket("_order"), ["_source"], out="_rank")
-    block = F.floor(F.col("_rank") / block_rows)
-    phase = F.element_at(F.filter("_phases", lambda p: p["first_block"] <= F.col("_block")), -1)
-    since: Column = F.col("_block") - F.col("_phase.first_block")
-    per = F.col("_phase.per_period")
-    slot = (F.col("_phase.first_slot") + F.floor(since / per) * F.col("_phase.period_slots")
-            + F.get(F.col("_phase.slots"), F.pmod(since, per).cast("int")))
-    return (ranked.withColumn("_block", block)
-            .join(F.broadcast(table), "_source")
-            .withColumn("_phase", phase).withColumn("slot", slot.cast("long"))
+    since: Column = F.col("_block") - F.col("_first_block")
+    slot = (F.col("_first_slot") + F.floor(since / F.col("_per_period")) * F.col("_period_slots")
+            + F.get("_slots", F.pmod(since, F.col("_per_period")).cast("int")))
+    return (ranked.withColumn("_block", F.floor(F.col("_rank") / block_rows))
+            .join(F.broadcast(starts), "_source")
+            .withColumn("_phase", F.size(F.filter("_starts", lambda first: first <= F.col("_block"))))
+            .join(F.broadcast(phases), ["_source", "_phase"])
+            .withColumn("slot", slot.cast("long"))
             .withColumn("position", F.col("slot") * block_rows + F.pmod(F.col("_rank"), F.lit(block_rows)))
-            .drop("_source", "_order", "_rank", "_block", "_phases", "_phase"))
+            .select(*docs.drop("_source", "_order").columns, "slot", "position"))
