@@ -6,8 +6,9 @@ their randomness: over every candidate string a fixed window slides one
 character at a time while the character counts, and from them the Shannon
 entropy, are updated for just the two characters that change.  Each character
 class has its own window and threshold, since sixteen symbols can never be as
-random as sixty-four.  An allow-list suppresses strings that look random but
-are known to be harmless; it never suppresses what the patterns found.
+random as sixty-four.  An allow-list names strings that look random but are
+known to be harmless.  They are cut out before the search, so they hide nothing
+around them, and they never suppress what the patterns found.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ KINDS = (*PATTERN_KINDS, "entropy")
 #: Strings that are random by nature but no secrets.
 ALLOWED = (
     r"(?i)example|placeholder|changeme|dummy",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
+    r"(?<![0-9a-zA-Z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-zA-Z])",  # UUIDs
     r"^[0-9._/+=-]+$",                                        # numbers, dates, versions
     r"(?i)abcdefghij|0123456789",                             # alphabets
 )
@@ -88,6 +89,16 @@ def random_stretches(text: str, window: int, bits: float) -> Iterator[tuple[int,
         yield start, end
 
 
+def without_allowed(candidate: str, allowed: Sequence[re.Pattern]) -> Iterator[tuple[int, str]]:
+    """The parts of ``candidate`` that the allow-list does not name, with where they start."""
+    done = 0
+    for start, end in sorted(m.span() for a in allowed for m in a.finditer(candidate)):
+        if start > done:
+            yield done, candidate[done:start]
+        done = max(done, end)
+    yield done, candidate[done:]
+
+
 def secret_spans(text: str | None, allowed: Sequence[re.Pattern] = tuple(map(re.compile, ALLOWED)),
                  ) -> list[tuple[str, int, int]]:
     """All secrets of one text as (kind, start, end) in characters, by start and kind."""
@@ -99,13 +110,12 @@ def secret_spans(text: str | None, allowed: Sequence[re.Pattern] = tuple(map(re.
     known = list(found)
     for cls in CLASSES:
         for m in re.finditer(cls.candidate, text):
-            if any(a.search(m[0]) for a in allowed):
-                continue
-            for start, end in random_stretches(m[0], cls.window, cls.bits):
-                span = (m.start() + start, m.start() + end)
-                if not any(s <= span[0] and span[1] <= e for _, s, e in known):
-                    known.append(("entropy", *span))
-                    found.append(known[-1])
+            for offset, part in without_allowed(m[0], allowed):
+                for start, end in random_stretches(part, cls.window, cls.bits):
+                    span = (m.start() + offset + start, m.start() + offset + end)
+                    if not any(s <= span[0] and span[1] <= e for _, s, e in known):
+                        known.append(("entropy", *span))
+                        found.append(known[-1])
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
