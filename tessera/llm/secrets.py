@@ -6,7 +6,8 @@ their randomness: over every candidate string a fixed window slides one
 character at a time while the character counts, and from them the Shannon
 entropy, are updated for just the two characters that change.  Each character
 class has its own window and threshold, since sixteen symbols can never be as
-random as sixty-four.  An allow-list names strings that look random but are
+random as sixty-four.  The thresholds of short windows are the entropy that 99
+of 100 random strings of the alphabet reach.  An allow-list names strings that look random but are
 known to be harmless.  They are cut out before the search, so they hide nothing
 around them, and they never suppress what the patterns found.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -45,16 +46,27 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Candidates of one alphabet, and the entropy from which a window of them is a secret."""
+    """Candidates of one alphabet, and the entropy from which a window of them is a secret.
+
+    A secret also has to match ``mark``, which tells it from words and paths.
+    """
 
     candidate: str
     window: int
     bits: float
+    mark: str = ""
 
 
+#: Any candidate of any class lies in one of these.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIXED = r"(?=.*[a-z])(?=.*[A-Z])"
 CLASSES = (
     CharacterClass(r"[0-9A-Fa-f]{20,}", 20, 3.0),
     CharacterClass(r"[A-Za-z0-9+/_=-]{24,}", 24, 4.0),
+    CharacterClass(r"[A-Z2-7]{20,}|[a-z2-7]{20,}", 20, 3.34, r".*[0-9]"),
+    CharacterClass(r"[A-Z0-9]{20,}|[a-z0-9]{20,}", 20, 3.4, r".*[0-9]"),
+    CharacterClass(r"[A-Za-z0-9]{20,}", 20, 3.64, MIXED + r".*[0-9]"),
+    CharacterClass(r"[A-Za-z0-9+/_=-]{20,}", 20, 3.64, MIXED + r".*([A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z]+[a-z].*[0-9])"),
 )
 
 
@@ -99,6 +111,29 @@ def without_allowed(candidate: str, allowed: Sequence[re.Pattern]) -> Iterator[t
     yield done, candidate[done:]
 
 
+def united(stretches: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``stretches`` in order, with those that overlap or touch joined."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(stretches):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def random_parts(text: str, allowed: Sequence[re.Pattern]) -> Iterator[tuple[int, int]]:
+    """What any character class finds in ``text``; stretches may overlap."""
+    for m in CANDIDATE.finditer(text):
+        for offset, part in without_allowed(m[0], allowed):
+            for cls in CLASSES:
+                for run in re.finditer(cls.candidate, part):
+                    first = m.start() + offset + run.start()
+                    for start, end in random_stretches(run[0], cls.window, cls.bits):
+                        if re.match(cls.mark, run[0][start:end]):
+                            yield first + start, first + end
+
+
 def secret_spans(text: str | None, allowed: Sequence[re.Pattern] = tuple(map(re.compile, ALLOWED)),
                  ) -> list[tuple[str, int, int]]:
     """All secrets of one text as (kind, start, end) in characters, by start and kind."""
@@ -108,31 +143,18 @@ def secret_spans(text: str | None, allowed: Sequence[re.Pattern] = tuple(map(re.
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
     known = list(found)
-    for cls in CLASSES:
-        for m in re.finditer(cls.candidate, text):
-            for offset, part in without_allowed(m[0], allowed):
-                for start, end in random_stretches(part, cls.window, cls.bits):
-                    span = (m.start() + offset + start, m.start() + offset + end)
-                    if not any(s <= span[0] and span[1] <= e for _, s, e in known):
-                        known.append(("entropy", *span))
-                        found.append(known[-1])
+    found += [("entropy", start, end) for start, end in united(random_parts(text, allowed))
+              if not any(s <= start and end <= e for _, s, e in known)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def redacted(text: str | None, mark: str = "<secret>") -> str | None:
     """``text`` with every stretch of overlapping secrets replaced by ``mark``."""
-    spans = secret_spans(text)
-    if not spans:
-        return text
     parts, done = [], 0
-    start, end = spans[0][1:]
-    for _, s, e in [*spans[1:], ("", len(text) + 1, 0)]:
-        if s <= end:
-            end = max(end, e)
-            continue
+    for start, end in united(span[1:] for span in secret_spans(text)):
         parts += [text[done:start], mark]
-        done, start, end = end, s, e
-    return "".join([*parts, text[done:]])
+        done = end
+    return "".join([*parts, text[done:]]) if parts else text
 
 
 def secrets_in(text: str | Column) -> Column:
