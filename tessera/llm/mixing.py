@@ -10,6 +10,10 @@ so at no point is a source a whole block ahead of its share or behind it.
 Shares are whole numbers of blocks per period.  As long as no source runs out,
 the windows repeat with the period, so one period is laid out and repeated.
 What has to be laid out depends on the sources and never on the rows.
+
+With very many sources the heaviest keep a schedule of their own.  The others
+are scheduled in groups that run out at about the same time, and the blocks of
+a group are dealt out in the order in which the ideal mix comes to them.
 """
 
 from __future__ import annotations
@@ -23,15 +27,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.rank import exact_rank, hash_bucket, seeded_hash
+from tessera.operators.rank import exact_rank, hash_bucket, seeded_hash, with_slices
 
 BLOCK_ROWS = 16
 PERIOD_BLOCKS = 1000
-#: A table of sources is kept on every task, which limits what can serve as a source.
+#: More sources than this are scheduled in groups, all but the heaviest.
 MAX_SOURCES = 1000
+HEAVIEST = 64
 
-STARTS_TYPE = "_source string, _starts array<long>"
-PHASES_TYPE = ("_source string, _phase int, _first_block long, _per_period long, _first_slot long, "
+STARTS_TYPE = "_group string, _starts array<long>"
+PHASES_TYPE = ("_group string, _phase int, _first_block long, _per_period long, _first_slot long, "
                "_period_slots long, _slots array<int>")
 
 
@@ -117,6 +122,29 @@ def lay_out(blocks: Mapping[str, int], shares: Mapping[str, int]) -> dict[str, l
     return phases
 
 
+def with_groups(sources: DataFrame) -> DataFrame:
+    """``sources`` with ``_group``: the heaviest alone, the others with those that run out at about the same time."""
+    heaviest = [r[0] for r in sources.orderBy(F.desc("_weight"), "_source").limit(HEAVIEST).collect()]
+    ends = with_slices(sources.withColumn("_end", F.col("_blocks") / F.col("_weight")), "_end", "_slice")
+    return ends.withColumn("_group", F.when(F.col("_source").isin(heaviest), F.col("_source")).otherwise(
+        F.concat(F.lit("#"), F.col("_slice").cast("string")))).drop("_end", "_slice")
+
+
+def with_turns(ranked: DataFrame, sources: DataFrame, block_rows: int, seed: int) -> DataFrame:
+    """``ranked`` with the group of each row's source and ``_turn``, the place of its block in the group.
+
+    Sources start at a random part of their first block, so that those of equal
+    weight do not all come at once.
+    """
+    offset = F.pmod(seeded_hash(seed, "_source"), F.lit(1 << 20)) / (1 << 20)
+    blocks = (ranked.filter(F.pmod("_rank", F.lit(block_rows)) == 0).select("_source", "_block")
+              .join(sources.select("_source", "_group", "_weight"), "_source")
+              .withColumn("_due", (F.col("_block") + offset) / F.col("_weight")))
+    blocks = with_slices(blocks, "_due", "_slice")
+    turns = exact_rank(blocks, ["_due", "_source", "_block"], F.col("_slice"), ["_group"], out="_turn")
+    return ranked.join(turns.select("_source", "_block", "_group", "_turn"), ["_source", "_block"])
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, key: str = "doc_id",
                 source: str = "source", block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
     """``docs`` with ``slot``, the block of the corpus a row belongs to, and ``position``.
@@ -133,29 +161,36 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     name = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     docs = docs.drop("slot", "position").withColumn("_source", name).withColumn(
         "_order", seeded_hash(seed, key))
-    counts = {r[0]: r[1] for r in docs.groupBy("_source").count().limit(MAX_SOURCES + 1).collect()}
-    if len(counts) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: mix by a coarser column")
-    if weights is None:
-        wanted = {k: n ** 0.5 for k, n in counts.items()}
-    else:
-        given = {"" if k is None else f"={k}": w for k, w in weights.items()}
-        if not given or min(given.values()) <= 0:
+    counts, weight = docs.groupBy("_source").count(), F.sqrt("count")
+    if weights is not None:
+        given = [("" if k is None else f"={k}", float(w)) for k, w in weights.items()]
+        least = min((w for _, w in given), default=0)
+        if least <= 0:
             raise ValueError("weights must be positive")
-        wanted = {k: given.get(k, min(given.values())) for k in counts}
-    plan = lay_out({k: -(-n // block_rows) for k, n in counts.items()}, quanta(wanted) if wanted else {})
+        counts = counts.join(F.broadcast(spark.createDataFrame(given, "_source string, _given double")),
+                             "_source", "left")
+        weight = F.coalesce("_given", F.lit(least))
+    sources = counts.select("_source", F.ceil(F.col("count") / block_rows).alias("_blocks"), weight.alias("_weight"))
+    rows = sources.limit(MAX_SOURCES + 1).collect()
+    many = len(rows) > MAX_SOURCES
+    if many:
+        sources = with_groups(sources)
+        rows = sources.groupBy("_group").agg(F.sum("_blocks"), F.sum("_weight")).collect()
+    plan = lay_out({k: n for k, n, _ in rows}, quanta({k: w for k, _, w in rows}) if rows else {})
     starts = spark.createDataFrame([(k, [p[0] for p in phases]) for k, phases in plan.items()], STARTS_TYPE)
     phases = spark.createDataFrame([(k, i, *p) for k, phases in plan.items() for i, p in enumerate(phases, 1)],
                                    PHASES_TYPE)
 
-    ranked = exact_rank(docs, ["_order", key], hash_bucket("_order"), ["_source"], out="_rank")
-    since: Column = F.col("_block") - F.col("_first_block")
+    ranked = exact_rank(docs, ["_order", key], hash_bucket("_order"), ["_source"], out="_rank").withColumn(
+        "_block", F.floor(F.col("_rank") / block_rows))
+    ranked = (with_turns(ranked, sources, block_rows, seed) if many
+              else ranked.withColumns({"_group": F.col("_source"), "_turn": F.col("_block")}))
+    since: Column = F.col("_turn") - F.col("_first_block")
     slot = (F.col("_first_slot") + F.floor(since / F.col("_per_period")) * F.col("_period_slots")
             + F.get("_slots", F.pmod(since, F.col("_per_period")).cast("int")))
-    return (ranked.withColumn("_block", F.floor(F.col("_rank") / block_rows))
-            .join(F.broadcast(starts), "_source")
-            .withColumn("_phase", F.size(F.filter("_starts", lambda first: first <= F.col("_block"))))
-            .join(F.broadcast(phases), ["_source", "_phase"])
+    return (ranked.join(F.broadcast(starts), "_group")
+            .withColumn("_phase", F.size(F.filter("_starts", lambda first: first <= F.col("_turn"))))
+            .join(F.broadcast(phases), ["_group", "_phase"])
             .withColumn("slot", slot.cast("long"))
             .withColumn("position", F.col("slot") * block_rows + F.pmod(F.col("_rank"), F.lit(block_rows)))
             .select(*docs.drop("_source", "_order").columns, "slot", "position"))
