@@ -36,7 +36,7 @@ def normalized(text: str | None) -> str:
 class Item:
     """A test item with its edit budget and the bit masks that Myers' algorithm needs."""
 
-    item_id: int
+    item_id: int | None
     text: str
     budget: int
     masks: dict[str, int] = field(default_factory=dict)
@@ -73,7 +73,7 @@ class Item:
         return best
 
 
-def build_items(rows: list[tuple[int, str | None]], error_rate: float = ERROR_RATE) -> list[Item]:
+def build_items(rows: list[tuple[int | None, str | None]], error_rate: float = ERROR_RATE) -> list[Item]:
     """Items with text, each with the budget for its length."""
     texts = [(i, normalized(t)) for i, t in rows]
     return [Item(i, t, math.floor(len(t) * error_rate)) for i, t in texts if t]
@@ -94,7 +94,7 @@ class Matcher:
             self.automaton.make_automaton()
         self.empty = not places
 
-    def matches(self, text: str | None) -> list[tuple[int, int]]:
+    def matches(self, text: str | None) -> list[tuple[int | None, int]]:
         """(item_id, distance) of every item that the text holds within the item's budget."""
         text = normalized(text)
         if self.empty or not text:
@@ -114,19 +114,19 @@ class Matcher:
             best = min(item.distance(text[max(0, s):e]) for s, e in merged)
             if best <= item.budget:
                 found.append((item.item_id, best))
-        return sorted(found)
+        return sorted(found, key=lambda m: (m[0] is None, m[0] or 0, m[1]))
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[int, str | None]]]:
+def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[int | None, str | None]]]:
     """The test items in blocks of bounded size, so that a large benchmark only takes more passes."""
-    rows = benchmark.select(F.col(item).cast("long").alias("i"), F.col(text).alias("t")).filter("i IS NOT NULL")
+    rows = benchmark.select(F.col(item).cast("long").alias("i"), F.col(text).alias("t"))
     chars = rows.agg(F.sum(F.length("t"))).first()[0] or 0
     n = -(-chars // BLOCK_CHARS)
     for block in range(n):
         yield [tuple(r) for r in rows.filter(F.pmod(F.xxhash64("i", "t"), F.lit(n)) == block).collect()]
 
 
-def _matches(text: str | Column, rows: list[tuple[int, str | None]], error_rate: float) -> Column:
+def _matches(text: str | Column, rows: list[tuple[int | None, str | None]], error_rate: float) -> Column:
 
     @F.pandas_udf(MATCHES_TYPE)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -143,8 +143,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
                       error_rate: float = ERROR_RATE) -> DataFrame:
     """(``key``, item_id, distance) for every document row and test item that it holds.
 
-    Items without text match nothing, and neither do missing texts.  Repeated
-    items and repeated documents are reported as often as they occur.
+    Items without text match nothing, and neither do missing texts.  Items
+    without an id are searched like all others and reported with a missing one.
+    Repeated items and repeated documents are reported as often as they occur.
     """
     found = None
     for rows in _blocks(benchmark, item, item_text):
