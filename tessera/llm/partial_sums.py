@@ -14,7 +14,7 @@ def matrix_rows(weight: np.ndarray, cells: np.ndarray) -> pd.DataFrame:
     """A task's partial sums, without the rows that it never touched."""
     rows = np.flatnonzero(weight)
     return pd.DataFrame({"row": rows.astype(np.int32), "weight": weight[rows].astype(float),
-                         "cells": list(cells[rows].astype(np.float32))})
+                         "cells": pd.Series(list(cells[rows].astype(np.float32)), dtype=object)})
 
 
 def summed_matrix(parts: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:

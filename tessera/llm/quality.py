@@ -94,7 +94,9 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """The vector of every row, learned from all of ``docs``; zero for rows that never occur."""
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield matrix_rows(*neighbour_sums(t for b in batches for t in b.iloc[:, 0]))
+        seen, cells = neighbour_sums(t for b in batches for t in b.iloc[:, 0])
+        if seen.any():
+            yield matrix_rows(seen, cells)
 
     seen, total = summed_matrix(docs.select(text).mapInPandas(sums, ROWS_TYPE), (ROWS, WIDTH))
     if not seen.any():
