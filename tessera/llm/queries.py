@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import (decontamination, likelihood, mixing, personal_data, quality, rules, secrets, simhash,
+from tessera.llm import (decontamination, likelihood, mixing, packing, personal_data, quality, rules, secrets, simhash,
                          warc)
 from tessera.sources.tables import read_table
 
@@ -54,3 +56,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a corpus that interleaves its sources fairly."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source")
     return mixing.mix_sources(docs)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences, with the tokenizer in the folder ``TOKENIZER_DIR``."""
+    tokenizer = packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.packing_report(read_table(spark, folder, "documents"), tokenizer)
