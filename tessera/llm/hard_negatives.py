@@ -32,8 +32,8 @@ NEGATIVES = 3
 #: A negative scores from half to 95 % of its positive.
 WINDOW = (50, 95)
 #: Rows of a shard at most, and at least if that leaves work for fewer tasks.
-SHARD_ROWS, LEAST_ROWS = 1 << 16, 1 << 10
-TILE_ROWS = 64
+SHARD_ROWS, LEAST_ROWS = 1 << 16, 1 << 13
+TILE_ROWS = 256
 FANOUT = 16
 
 ROW_TYPE = "anchor_id long, positive_id long, positive_score long, found_id long, score long"
@@ -54,7 +54,7 @@ class BoxTree:
     """An R-tree over labelled whole-numbered vectors.
 
     Node 0 is the root; ``children`` are node numbers, or rows for the tiles
-    below which there are no more nodes.
+    below which there are no more nodes.  The rows of a tile have one label.
     """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> None:
@@ -62,9 +62,8 @@ class BoxTree:
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
         axes = np.argsort(-np.ptp(vectors, axis=0), kind="stable")
         classes = np.split(np.arange(len(ids)), np.flatnonzero(np.diff(self.labels)) + 1)
-        level = [(rows, True) for of_class in classes for rows in tiles(of_class, self.vectors, axes)]
-        levels = [level]
-        while len(levels[-1]) > 1:
+        levels = [[(np.sort(rows), True) for of_class in classes for rows in tiles(of_class, self.vectors, axes)]]
+        while len(levels) == 1 or len(levels[-1]) > 1:  # the root is no tile
             below = len(levels[-1])
             levels.append([(np.arange(i, min(i + FANOUT, below)), False) for i in range(0, below, FANOUT)])
         self.children, self.tile = [], []
@@ -106,15 +105,14 @@ class BoxTree:
                 continue
             inside = self.children[node]
             if self.tile[node]:
-                right = inside[(self.labels[inside] == label) == same]
-                scores = self.vectors[right] @ query
-                for i in open_windows:
-                    fit = (scores >= windows[i][0]) & (scores <= windows[i][1])
-                    if len(found[i]) == k:
-                        fit &= -scores <= found[i][-1][0]
-                    if fit.any():
-                        more = zip((-scores[fit]).tolist(), self.ids[right[fit]].tolist())
-                        found[i] = sorted([*found[i], *more])[:k]
+                scores = -self.vectors[inside] @ query
+                order = np.argsort(scores, kind="stable")  # equal scores stay in order of their ids
+                scores = scores[order]
+                for i, at in zip(open_windows, np.searchsorted(scores, [-windows[i][1] for i in open_windows])):
+                    best = slice(at, at + k)
+                    more = [r for r in zip(scores[best].tolist(), self.ids[inside[order[best]]].tolist())
+                            if -r[0] >= windows[i][0]]
+                    found[i] = sorted(found[i] + more)[:k]
                 continue
             least, most = (-b for b in self.bounds(query, inside))
             here = ((self.least_label[inside] <= label) & (label <= self.most_label[inside]) if same
@@ -193,7 +191,7 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, key: str = "vec_id", labe
         stored = known.withColumns({"is_anchor": F.lit(False), "positives": none, "scores": none,
                                     "shard": F.pmod(F.xxhash64("id"), F.lit(shards))})
         sent = anchors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
-        return (stored.unionByName(sent).repartition(shards, "shard")
+        return (stored.unionByName(sent).repartitionById(shards, F.col("shard").cast("int"))
                 .sortWithinPartitions("shard", "width", "is_anchor")
                 .mapInPandas(lambda batches: searched(batches, same), ROW_TYPE))
 

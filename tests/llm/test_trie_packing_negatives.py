@@ -134,7 +134,7 @@ def plain_negatives(rows, is_anchor):
     return out
 
 
-@pytest.mark.parametrize("tile, least", [(4, 40), (64, 1 << 10)])
+@pytest.mark.parametrize("tile, least", [(4, 40), (256, 1 << 13)])
 def test_negatives_equal_all_pairs(spark, monkeypatch, tile, least):
     rng = np.random.default_rng(4)
     centres = rng.normal(0, 0.2, (4, 6))
