@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.models.networks import RecurrentForecaster, answers, save_rows, train_network
 from tessera.operators import series as ops
+from tessera.operators.profile import mean_and_scale
+from tessera.session import save_table, source_tag
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming.readings import anomaly_stream
 
@@ -126,6 +129,40 @@ def vitals_recurrent_forecast(spark: SparkSession, base: str, units: int = 16,
     return forecast_per_series(data, KEY, units=units, epochs=epochs)
 
 
+def vitals_multistep_forecast(spark: SparkSession, base: str, epochs: int = 8, units: int = 32) -> DataFrame:
+    """The next six temperatures of every validation sample, by one LSTM and one GRU for all stays.
+
+    Samples are the horizon windows of each stay, its earliest 80 % for
+    training.  Values are standardised by the training samples.  The losses of
+    every epoch are saved as a table.
+    """
+    samples = ops.chronological_split(vitals_horizon_windows(spark, base), KEY)
+    tag = source_tag(table_path(base, "vitals"))
+    samples = save_rows(samples, f"vitals_horizon_{tag}", KEY, "sample")
+    temp, train = VITALS.index("temp"), samples.filter("split = 'train'")
+    steps = train.select(F.explode("inputs").alias("now"))
+    known = mean_and_scale(steps, [F.get("now", F.lit(i)) for i in range(len(VITALS))])
+    # The network learns by how much temperatures leave the last one read.
+    last = F.get(F.element_at("inputs", -1), F.lit(temp)).cast("double")
+    change, spread = mean_and_scale(train.select(last.alias("last"), F.explode("targets").alias("t")), [F.expr("t - last")])[0]
+    scaled = lambda now: F.array(*((F.get(now, F.lit(i)) - mean) / scale for i, (mean, scale) in enumerate(known)))
+    data = samples.withColumns({
+        "x": F.flatten(F.transform("inputs", scaled)), "last": last, "train": F.col("split") == "train",
+        "y": F.transform("targets", lambda t: (t - last - change) / spread)})
+    forecasts, losses = [], []
+    for cell in ("lstm", "gru"):
+        network = RecurrentForecaster(cell, steps=12, inputs=len(VITALS), outputs=6, units=units)
+        params, history = train_network(data.select("x", "y", "train"), network, epochs, rate=0.003, decay=0.02)
+        losses += [(cell, *epoch) for epoch in history]
+        forecasts.append(answers(data.filter("NOT train"), network, params).select(
+            KEY, "sample", F.lit(cell).alias("cell"),
+            F.transform("answer", lambda a: F.col("last") + a * spread + change).alias("forecast"),
+            F.col("targets").alias("actual")))
+    save_table(spark.createDataFrame(losses, "cell string, epoch int, train_loss double, validation_loss double"),
+               f"vitals_forecast_loss_{tag}")
+    return forecasts[0].union(forecasts[1])
+
+
 def vitals_hourly_grid(spark: SparkSession, base: str) -> DataFrame:
     """Every hour of every stay with the last known value of each vital sign."""
     return ops.hourly_grid(read_table(spark, base, "vitals"), KEY, "charted_at", VITALS)
