@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.scalar import TOKEN_RE, col_of, strip
+from tessera.operators.rank import numbered
 
 CONTEXT_SEPARATOR = "\n\n---\n\n"
 
@@ -194,8 +195,7 @@ def encode_tokens(df: DataFrame, key: str, text: str, vocab: DataFrame, max_len:
 def vocabulary(df: DataFrame, text: str, first_id: int = 2) -> DataFrame:
     """Distinct tokens of ``text`` in code-point order, numbered from ``first_id``."""
     distinct = df.select(F.explode(tokens(text)).alias("token")).distinct()
-    return distinct.withColumn("id", (F.row_number().over(Window.orderBy("token")) + first_id - 1)
-                               .cast("int"))
+    return numbered(distinct, [F.col("token")], "id").withColumn("id", F.col("id") + (first_id - 1))
 
 
 def group_entities(tagged: DataFrame, key: str, pos: str, word: str, tag: str,

@@ -123,7 +123,7 @@ def _penalised_logistic(X, y):
     return 1 / (1 + np.exp(-(K @ a + b)))
 
 
-def test_text_classifier_is_near_the_penalised_optimum(spark, sf001):
+def test_text_classifier_is_at_the_penalised_optimum(spark, sf001):
     import numpy as np
 
     got = documents.text_classifier(spark, sf001).toPandas().set_index("doc_id")
@@ -138,6 +138,5 @@ def test_text_classifier_is_near_the_penalised_optimum(spark, sf001):
             X[r, vocab[w]] += 1
     want = _penalised_logistic(X, pdf.toxic.to_numpy(dtype=float))
     mine = got.loc[pdf.doc_id, "probability"].to_numpy()
-    # L-BFGS on raw counts converges slowly; 1000 iterations land within 0.02.
-    assert np.abs(mine - want).max() < 0.02
+    assert np.abs(mine - want).max() < 1e-4
     assert ((mine >= 0.5) == (want >= 0.5)).all()

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.models.logistic import binomial_glm
 from tessera.models import boosting, neural, supervised
 from tessera.models.clustering import kmeans_assign
 
@@ -40,10 +41,10 @@ def test_glm_matches_newton(spark, planted):
         p = 1 / (1 + np.exp(-X @ w))
         w += np.linalg.solve(X.T @ (X * (p * (1 - p))[:, None]), X.T @ (y - p))
     assert np.allclose([model.intercept, model.coefficients[0]], w, atol=1e-6)
-    rows = supervised.glm_coefficients(model, ["x2"])
-    assert rows[0][0] == "(Intercept)"
+    rows = binomial_glm(planted.select(F.array("x2").alias("x"), "y"), ["x2"])
+    assert rows[0].term == "(Intercept)" and np.allclose([r.estimate for r in rows], w, atol=1e-6)
     cov = np.linalg.inv(X.T @ (X * (p * (1 - p))[:, None]))
-    assert math.isclose(rows[1][2], math.sqrt(cov[1, 1]), rel_tol=1e-4)
+    assert np.allclose([r.std_error for r in rows], np.sqrt(np.diag(cov)), rtol=1e-4)
 
 
 def test_adaboost_and_regularized_boosting_learn(spark, planted):
