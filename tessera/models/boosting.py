@@ -1,11 +1,11 @@
 """Histogram-based boosting: AdaBoost stumps and second-order regularised trees.
 
 Features are cut once into quantile bins (edges from Spark's bounded-error
-quantile sketch).  Every boosting step is then one aggregation: sums of
-weights, or of gradients and hessians, per (model, node, feature, bin).  Those
-histograms are small (models x nodes x features x bins) and are the only
-thing the driver sees; it picks the splits and sends them back as column
-expressions.  Training rows never leave the executors.
+quantile sketch).  Every boosting step is then one job: sums of weights, or of
+gradients and hessians, per (model, node, feature, bin).  Each task sums its own
+rows in NumPy and Spark adds the sums up.  Those histograms are small and are
+the only thing that is shuffled; the driver picks the splits and sends them back
+as column expressions.  Training rows never leave the executors.
 
 Several models can be trained in the same passes (a ``model`` column), which
 is how cross-validation folds share one job per tree level.
@@ -14,13 +14,16 @@ is how cross-validation folds share one job per tree level.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.models.sums import summed
+
 MISSING = -1
 
 
@@ -99,7 +102,7 @@ class AdaBoost:
         The accumulated log-weight is written out (checkpointed) every
         ``materialize_every`` rounds, so the per-row expression stays short.
         """
-        shift, done = 0.0, 0
+        shift, done, (_, width) = 0.0, 0, _size_of_bins(data)
         work = data.withColumn("_lw", F.lit(0.0))
         for t in range(self.n_estimators):
             if t and t % materialize_every == 0:
@@ -107,10 +110,8 @@ class AdaBoost:
                 work = work.checkpoint(eager=True)
                 done = len(self.stumps)
             w = F.exp(F.col("_lw") + self._log_weight(label, done) - F.lit(shift))
-            hist = (work.select(F.posexplode("bins").alias("f", "b"), F.col(label).alias("y"),
-                                w.alias("w"))
-                    .groupBy("f", "b", "y").agg(F.sum("w").alias("w")).toArrow())
-            best = _best_stump(_columns(hist), n_features)
+            weights = histograms(work.withColumn("w", w), 2, ["w"], n_features, width, label)
+            best = _best_stump(weights[..., 0])
             if best is None:
                 break
             split, left, right, err, total = best
@@ -134,30 +135,44 @@ class AdaBoost:
                 .withColumn("prediction", (F.col("margin") > 0).cast("int")))
 
 
-def _columns(table) -> dict[str, np.ndarray]:
-    """Columns of a small collected Arrow table as NumPy arrays."""
-    return {name: table.column(name).to_numpy(zero_copy_only=False) for name in table.column_names}
+def histograms(rows: DataFrame, cells: int, values: Sequence[str], features: int, width: int,
+               owner: str, cell_of: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda owner, bins: owner) -> np.ndarray:
+    """Sums of ``values`` by (cell, feature, bin): an array of those three and the value.
+
+    ``cell_of`` gives the cells of rows, numbers below ``cells``, from their
+    ``owner`` and their bins; rows below 0 are left out.  The first bin is that
+    of missing values.  A task sums its own rows, so only histograms are shuffled.
+    """
+    shape = (cells, features, width, len(values))
+
+    def part(batches: Iterator[pd.DataFrame]) -> np.ndarray | None:
+        total = np.zeros((math.prod(shape[:3]), len(values)))
+        for batch in batches:
+            if batch.empty:
+                continue
+            bins = np.stack(batch["bins"])
+            cell = cell_of(batch["owner"].to_numpy(np.int64), bins)
+            here = cell >= 0
+            place = (((cell[here, None] * features + np.arange(features)) * width) + bins[here] + 1).ravel()
+            for i, value in enumerate(values):
+                total[:, i] += np.bincount(place, np.repeat(batch[value].to_numpy(float)[here], features), len(total))
+        return total.ravel() if total.any() else None
+
+    total = summed(rows.select(F.col(owner).alias("owner"), "bins", *values), part)
+    return np.zeros(shape) if total is None else total.reshape(shape)
 
 
-def _dense(f: np.ndarray, b: np.ndarray, v: np.ndarray, n_features: int, n_bins: int):
-    """(feature, bin) sums as a dense (features, bins) array plus the missing-bin column."""
-    grid = np.zeros((n_features, n_bins))
-    miss = np.zeros(n_features)
-    m = b == MISSING
-    np.add.at(miss, f[m], v[m])
-    np.add.at(grid, (f[~m], b[~m]), v[~m])
-    return grid, miss
+def _size_of_bins(data: DataFrame) -> tuple[int, int]:
+    """Features of a row, and bins of a feature with the one for missing values."""
+    features, most = data.agg(F.max(F.size("bins")), F.max(F.array_max("bins"))).first()
+    return features or 0, (most or 0) + 2
 
 
-def _best_stump(cols: dict[str, np.ndarray], n_features: int):
-    """The stump with the least weighted error from (feature, bin, class, weight) sums."""
-    if len(cols["f"]) == 0:
+def _best_stump(sums: np.ndarray):
+    """The stump with the least weighted error from weights by (class, feature, bin)."""
+    if not sums.any():
         return None
-    f, b, y, w = (cols["f"].astype(int), cols["b"].astype(int), cols["y"].astype(int),
-                  cols["w"].astype(float))
-    n_bins = int(b.max()) + 1 if (b >= 0).any() else 1
-    g0, m0 = _dense(f[y == 0], b[y == 0], w[y == 0], n_features, n_bins)
-    g1, m1 = _dense(f[y == 1], b[y == 1], w[y == 1], n_features, n_bins)
+    (m0, m1), (g0, g1) = sums[:, :, 0], sums[:, :, 1:]
     c0, c1 = np.cumsum(g0, axis=1)[:, :-1], np.cumsum(g1, axis=1)[:, :-1]
     t0, t1 = g0.sum(axis=1) + m0, g1.sum(axis=1) + m1
     best = None
@@ -207,12 +222,24 @@ class _Forest:
                 isp[i], feat[i], thr[i], ml[i] = True, sp.feature, sp.threshold, sp.missing_left
             for n, v in t.leaves.items():
                 leaf[m * width + n] = v
+        self.splits = tuple(map(np.array, (isp, feat, thr, ml)))
         self.isp = _array_sql("true" if v else "false" for v in isp)
         self.feat = _array_sql(str(v) for v in feat)
         self.thr = _array_sql(str(v) for v in thr)
         self.ml = _array_sql("true" if v else "false" for v in ml)
         self.leaf = _array_sql(repr(float(v)) for v in leaf)
 
+    def nodes(self, model: np.ndarray, bins: np.ndarray, depth: int) -> np.ndarray:
+        """The node that each row comes to after ``depth`` steps in the tree of its model."""
+        inner, feature, threshold, missing_left = self.splits
+        node, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
+        for _ in range(depth):
+            at = model * self.width + node
+            own = bins[rows, feature[at]]
+            left = np.where(own == MISSING, missing_left[at], own <= threshold[at])
+            node = np.where(inner[at], 2 * node + 2 - left, node)
+        return node
+
     def node_sql(self, depth: int, bins: str = "bins", owner: str = "model") -> str:
         if depth == 0:
             return "0"
@@ -264,7 +291,7 @@ class RegularizedBoosting:
         ``materialize_every`` trees to keep the plan short.
         """
         stats = data.groupBy("model").agg(F.avg(label).alias("p")).collect()
-        models = sorted(int(r["model"]) for r in stats)
+        models, size = sorted(int(r["model"]) for r in stats), _size_of_bins(data)
         for r in stats:
             p = min(max(float(r["p"]), 1e-6), 1 - 1e-6)
             self.base[int(r["model"])] = math.log(p / (1 - p))
@@ -276,7 +303,7 @@ class RegularizedBoosting:
             p = 1 / (1 + F.exp(-F.col("margin")))
             grad = work.select("model", "bins", (p - F.col(label)).alias("g"),
                                (p * (1 - p)).alias("h")).persist()
-            new_trees = self._grow(grad, models)
+            new_trees = self._grow(grad, models, size)
             grad.unpersist()
             for m in models:
                 self.trees[m].append(new_trees[m])
@@ -292,28 +319,25 @@ class RegularizedBoosting:
     def _leaf_value(self, g: float, h: float) -> float:
         return -self.learning_rate * g / (h + self.reg_lambda)
 
-    def _grow(self, grad: DataFrame, models: list[int]) -> dict[int, Tree]:
+    def _grow(self, grad: DataFrame, models: list[int], size: tuple[int, int]) -> dict[int, Tree]:
         """One tree per model, level by level; the last level's leaves come from split sums."""
         trees = {m: Tree({}, {}) for m in models}
         open_nodes: dict[int, set[int]] = {m: {0} for m in models}
         for depth in range(self.max_depth):
             if not any(open_nodes.values()):
                 break
-            node_col = F.expr(_Forest(trees, self.width).node_sql(depth))
-            hist = _columns(grad.withColumn("node", node_col)
-                            .select("model", "node", F.posexplode("bins").alias("f", "b"), "g", "h")
-                            .groupBy("model", "node", "f", "b")
-                            .agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toArrow())
+            # Nodes of a level are numbered from 2^depth - 1 on.
+            first, wide, forest = 2 ** depth - 1, 2 ** depth, _Forest(trees, self.width)
+
+            def cell_of(model: np.ndarray, bins: np.ndarray) -> np.ndarray:
+                node = forest.nodes(model, bins, depth)
+                return np.where(node >= first, model * wide + node - first, -1)
+
+            hist = histograms(grad, (max(models) + 1) * wide, ["g", "h"], *size, "model", cell_of)
             for m in models:
                 nxt: set[int] = set()
                 for node in open_nodes[m]:
-                    sel = (hist["model"] == m) & (hist["node"] == node)
-                    if not sel.any():
-                        trees[m].leaves[node] = 0.0
-                        continue
-                    found, G, H = self._best_split(hist["f"][sel].astype(int), hist["b"][sel].astype(int),
-                                                   hist["g"][sel].astype(float),
-                                                   hist["h"][sel].astype(float))
+                    found, G, H = self._best_split(hist[m * wide + node - first])
                     if found is None:
                         trees[m].leaves[node] = self._leaf_value(G, H)
                         continue
@@ -328,13 +352,11 @@ class RegularizedBoosting:
                 open_nodes[m] = nxt
         return trees
 
-    def _best_split(self, f: np.ndarray, b: np.ndarray, g: np.ndarray, h: np.ndarray):
+    def _best_split(self, sums: np.ndarray):
         """Best (split, left G, left H) by regularised gain, and the node's G and H."""
-        n_features = int(f.max()) + 1
-        n_bins = int(b.max()) + 1 if (b >= 0).any() else 1
-        gg, gm = _dense(f, b, g, n_features, n_bins)
-        hh, hm = _dense(f, b, h, n_features, n_bins)
-        G, H = float(gg[0].sum() + gm[0]), float(hh[0].sum() + hm[0])
+        gm, hm = sums[:, 0].T
+        gg, hh = sums[:, 1:, 0], sums[:, 1:, 1]
+        G, H = sums[0].sum(axis=0).tolist()
         cg, ch = np.cumsum(gg, axis=1)[:, :-1], np.cumsum(hh, axis=1)[:, :-1]
         parent = self._score(G, H)
         best, best_gain = None, self.gamma + 1e-12
