@@ -38,7 +38,7 @@ def kmeans_assign(df: DataFrame, features: Sequence[str], k: int = 4, seed: int
     Centres (k small vectors) are the only thing brought to the driver between
     steps; rows stay on the executors.  ``df`` should be a saved table or
     otherwise cheap to rescan, since every step reads it once.  Steps go on
-    until no row moves.  An empty table gives an empty result.
+    until no row moves but for rounding.  An empty table gives an empty result.
     """
     features = list(features)
     if df.isEmpty():
@@ -52,7 +52,7 @@ def kmeans_assign(df: DataFrame, features: Sequence[str], k: int = 4, seed: int
     seen = set()
     while True:
         if (state := tuple(map(tuple, centers))) in seen:
-            raise ArithmeticError("k-means goes in circles: centres differ by rounding only")
+            break  # sums taken in another order move a row to and fro between equally near centres
         seen.add(state)
         assigned = df.withColumn("_cluster", _nearest(centers, features))
         means = (assigned.groupBy("_cluster").agg(*[F.avg(f).alias(f) for f in features])

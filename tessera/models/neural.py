@@ -4,9 +4,8 @@
   series (an ICU stay) is short, series are many, so every task trains the
   series it holds with NumPy and the work spreads over the cluster.
 * The variational autoencoder is one shared model trained data-parallel:
-  each epoch is one Spark job in which every partition returns its gradient
-  sum (a vector of the parameter count, not of the data), and the driver
-  applies an Adam step.
+  each epoch is one Spark job in which every task sums the gradients of its
+  rows and Spark adds these up; the driver applies an Adam step.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.models.sums import summed
+
 
 class Adam:
     def __init__(self, params: dict[str, np.ndarray], lr: float = 0.01, b1: float = 0.9,
@@ -210,10 +211,10 @@ def train_vae(df: DataFrame, vec: str, latent: int = 2, hidden: int = 400, epoch
         shared = spark.sparkContext.broadcast(_flatten(params))
         shapes = {k: v.shape for k, v in params.items()}
 
-        def part(batches: Iterator[pd.DataFrame], epoch=epoch, shared=shared, shapes=shapes):
+        def part(batches: Iterator[pd.DataFrame], epoch=epoch, shared=shared, shapes=shapes) -> np.ndarray | None:
             like = {k: np.empty(s) for k, s in shapes.items()}
             p = _unflatten(shared.value, like)
-            acc, rec, kl, n = np.zeros(shared.value.shape), 0.0, 0.0, 0
+            total = np.zeros(shared.value.size + 3)  # the slopes, both losses and the number of rows
             for b in batches:
                 if b.empty:
                     continue
@@ -221,19 +222,16 @@ def train_vae(df: DataFrame, vec: str, latent: int = 2, hidden: int = 400, epoch
                 r = np.random.default_rng([seed, epoch, zlib.crc32(x[0].tobytes())])
                 eps = r.standard_normal((x.shape[0], latent))
                 re, k, g = vae_grads(p, x, eps)
-                acc += _flatten(g)
-                rec, kl, n = rec + re, kl + k, n + len(x)
-            yield pd.DataFrame({"grad": [acc.tolist()], "rec": [rec], "kl": [kl], "n": [n]})
+                total += np.concatenate([_flatten(g), [re, k, len(x)]])
+            return total if total[-1] else None
 
-        parts = data.mapInPandas(part, "grad array<double>, rec double, kl double, n long").collect()
+        total = summed(data, part)
         shared.unpersist()
-        n = sum(r["n"] for r in parts)
-        if n == 0:
+        if total is None:
             break
-        grad = np.sum([np.asarray(r["grad"]) for r in parts], axis=0) / n
-        opt.step(params, _unflatten(grad, params))
-        rec, kl = sum(r["rec"] for r in parts) / n, sum(r["kl"] for r in parts) / n
-        history.append((epoch, rec, kl, rec + kl))
+        *grad, rec, kl = total[:-1] / total[-1]
+        opt.step(params, _unflatten(np.array(grad), params))
+        history.append((epoch, float(rec), float(kl), float(rec + kl)))
     return params, history
 
 
