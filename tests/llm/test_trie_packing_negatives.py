@@ -65,8 +65,8 @@ def tokenizer_path():
 def test_words_have_the_ids_of_whole_texts(tokenizer_path):
     words, whole = packing.Words(packing.read_tokenizer(tokenizer_path)), Tokenizer.from_file(tokenizer_path)
     rng = random.Random(2)
-    bits = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "　", "\0", "a", "B", "é", "中", "1", "²", "'s", "'ll",
-            ".", "!?", "<|endoftext|>", "​", "😀", "don't", "word"]
+    bits = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "\0", "a", "B", "é", "中", "1", "²", "'s", "'ll",
+            ".", "!?", "<|endoftext|>", "\u200b", "😀", "don't", "word"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(14))) for _ in range(5000)]
     numbers, length = words.numbers([t.encode() for t in texts], [words.is_whole(t) for t in texts])
     for text, own in zip(texts, np.split(numbers, np.cumsum(length)[:-1])):
