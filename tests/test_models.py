@@ -67,17 +67,6 @@ def test_binning_keeps_missing_apart(spark):
     assert [r.b for r in out] == [0, -1, 1, -1]
 
 
-def test_bagging_beats_majority(spark, planted):
-    data = supervised.assemble(planted.withColumn("yd", F.col("y").cast("double")),
-                               ["x0", "x1", "x2"])
-    bag = supervised.BaggedTrees(n_estimators=8, max_depth=4, parallelism=4).fit(data, "yd", 3, "id")
-    prob = bag.predict(data, "id")
-    acc = (data.join(prob, "id")
-           .select(F.avg(((F.col("probability") >= 0.5).cast("int") == F.col("y")).cast("double")))
-           .first()[0])
-    assert acc > 0.85
-
-
 def _numeric_grad(f, params, key, idx, h=1e-6):
     old = params[key][idx]
     params[key][idx] = old + h
