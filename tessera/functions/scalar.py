@@ -124,3 +124,10 @@ def json_integer(c: str | Column, field: str) -> Column:
     """A top-level field of a JSON object held as text when it is an integer of 64 bits, else null."""
     value = F.try_variant_get(F.try_parse_json(col_of(c)), f"$.{field}", "variant")
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+
+
+def great_circle_km(lat1: str, lon1: str, lat2: str, lon2: str, radius: float = 6371.0) -> Column:
+    """Distance between two places given in degrees, on a sphere of the size of the earth."""
+    half = lambda a, b: F.sin((F.radians(b) - F.radians(a)) / 2)
+    across = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2) * half(lon1, lon2)
+    return 2 * radius * F.asin(F.sqrt(F.least(F.lit(1.0), half(lat1, lat2) * half(lat1, lat2) + across)))

@@ -315,3 +315,26 @@ def churn_table(customers: DataFrame, orders: DataFrame, items: DataFrame, cutof
         (F.col("visits") / feature_months).alias("visits_per_month"),
         F.coalesce("discounted", F.lit(0)).alias("discount_usage"),
         (F.col("later") == 0).cast("int").alias("churn"))
+
+
+def allocate_stock(queue: DataFrame, items: DataFrame, snapshot: DataFrame, slice_orders: int = 10_000) -> DataFrame:
+    """Stock given out to the lines of waiting orders, first in the queue first, and what is missing.
+
+    ``queue`` has ``order_id`` and ``position``.  What earlier lines asked for is
+    summed per stretch of the queue first, so a product that most orders want
+    is spread over as many tasks as it has stretches.
+    """
+    stock = snapshot.groupBy("product_id").agg(F.greatest(F.sum("quantity"), F.lit(0)).alias("stock"))
+    lines = (items.filter(F.col("quantity") >= 1).select("order_item_id", "order_id", "product_id", "quantity")
+             .join(queue.select("order_id", "position"), "order_id")
+             .withColumn("stretch", F.floor(F.col("position") / slice_orders)))
+    earlier = lambda w: F.coalesce(F.sum("quantity").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    stretches = lines.groupBy("product_id", "stretch").agg(F.sum("quantity").alias("quantity")).select(
+        "product_id", "stretch", earlier(Window.partitionBy("product_id").orderBy("stretch")).alias("asked"))
+    within = earlier(Window.partitionBy("product_id", "stretch").orderBy("position", "order_item_id"))
+    left = F.coalesce("stock", F.lit(0)) - F.col("asked") - F.col("within")
+    return (lines.withColumn("within", within).join(stretches, ["product_id", "stretch"])
+            .join(stock, "product_id", "left")
+            .withColumn("allocated", F.greatest(F.lit(0), F.least(F.col("quantity"), left)).cast("long"))
+            .select("order_item_id", "order_id", "product_id", "position", "quantity", "allocated",
+                    (F.col("quantity") - F.col("allocated")).alias("missing")))

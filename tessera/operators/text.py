@@ -68,6 +68,34 @@ def chunk_text(df: DataFrame, key: str, text: str, max_chars: int = 800) -> Data
             .withColumn("chunk_no", F.col("chunk_no").cast("int")))
 
 
+def keyword_search(questions: DataFrame, passages: DataFrame, question_key: str, passage_key: list[str],
+                   text: str = "text", k: int = 3) -> DataFrame:
+    """The ``k`` passages that match each question best by its words (BM25), ties by passage key.
+
+    A word counts more the fewer passages hold it, and less with every repeat
+    and in long passages.  Only words that some question asks for are counted,
+    so the rest of the passages' words are never shuffled.
+    """
+    asked = questions.select(question_key, F.explode(F.array_distinct(tokens(text))).alias("term"))
+    words = passages.select(*passage_key, tokens(text).alias("words")).withColumn(
+        "size", F.coalesce(F.size("words"), F.lit(0)))
+    whole = words.agg(F.count(F.lit(1)).alias("passages"), F.avg("size").alias("mean_size"))
+    found = (words.select(*passage_key, "size", F.explode("words").alias("term"))
+             .join(asked.select("term").distinct(), "term", "left_semi")
+             .groupBy(*passage_key, "size", "term").agg(F.count(F.lit(1)).alias("times")))
+    holders = found.groupBy("term").agg(F.count(F.lit(1)).alias("holders"))
+    rarity = F.log(1 + (F.col("passages") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    weights = asked.join(holders, "term").crossJoin(F.broadcast(whole)).select(  # one row of totals
+        question_key, "term", "mean_size", rarity.alias("rarity"))
+    damped = F.col("times") + 1.2 * (0.25 + 0.75 * F.col("size") / F.col("mean_size"))
+    scores = (found.join(weights, "term").groupBy(question_key, *passage_key)
+              .agg(F.round(F.sum(F.col("rarity") * F.col("times") * 2.2 / damped), 6).alias("score"))
+              .filter("score > 0"))
+    best = Window.partitionBy(question_key).orderBy(F.desc("score"), *passage_key)
+    return (scores.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k)
+            .select(question_key, "rank", *passage_key, "score"))
+
+
 def join_pages(df: DataFrame, key: str, page: str, text: str, sep: str = "\n\n") -> DataFrame:
     """(``key``, pages, ``text``): the pages of each document in order, joined by a blank line.
 

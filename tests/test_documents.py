@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 import regex
 
@@ -140,3 +142,24 @@ def test_text_classifier_is_at_the_penalised_optimum(spark, sf001):
     mine = got.loc[pdf.doc_id, "probability"].to_numpy()
     assert np.abs(mine - want).max() < 1e-4
     assert ((mine >= 0.5) == (want >= 0.5)).all()
+
+
+def test_keyword_search_scores_by_the_formula(spark):
+    passages = ["red apple red", "green apple tree", "", "blue sky over the green green sea", "Apple", "apple"]
+    questions = ["Apple RED apple", "green", "nothing here matches", None]
+    p = spark.createDataFrame(list(enumerate(passages)), "doc long, text string")
+    q = spark.createDataFrame(list(enumerate(questions)), "item long, text string")
+    words = [t.lower().split() for t in passages]
+    mean, want = sum(map(len, words)) / len(words), set()
+    for i, question in enumerate(questions):
+        scores = []
+        for d, have in enumerate(words):
+            score = 0.0
+            for term in set((question or "").lower().split()):
+                n, f = sum(term in w for w in words), have.count(term)
+                score += math.log(1 + (len(words) - n + 0.5) / (n + 0.5)) * f * 2.2 / (
+                    f + 1.2 * (0.25 + 0.75 * len(have) / mean))
+            if score > 0:
+                scores.append((-round(score, 6), d))
+        want |= {(i, r, d, -s) for r, (s, d) in enumerate(sorted(scores)[:3], 1)}
+    assert {tuple(r) for r in text.keyword_search(q, p, "item", ["doc"]).collect()} == want

@@ -17,8 +17,10 @@ from tests.oracle import assert_same, duck
 CASES = [
     (shop.shop_inventory_snapshot, shop.SHOP_INVENTORY_SNAPSHOT_SQL),
     (shop.unshipped_order_queue, shop.UNSHIPPED_ORDER_QUEUE_SQL),
+    (shop.order_stock_allocation, shop.ORDER_STOCK_ALLOCATION_SQL),
     (shop.churn_training_table, shop.CHURN_TRAINING_TABLE_SQL),
     (streams.flight_track_gaps, streams.FLIGHT_TRACK_GAPS_SQL),
+    (streams.flight_legs, streams.FLIGHT_LEGS_SQL),
     (streams.install_request_daily_counts, streams.INSTALL_REQUEST_DAILY_COUNTS_SQL),
     (retail.retail_return_matches, retail.RETAIL_RETURN_MATCHES_SQL),
     (credit.credit_model_table, credit.CREDIT_MODEL_TABLE_SQL),
@@ -79,3 +81,13 @@ def test_daily_counts_over_several_deliveries(spark, scratch):
     assert deliver(first, ("b", "2024-05-09 11:00", " ", "2024-06-01", "web")) == [("2024-05-09", "web", 1, 1)]
     assert deliver(first, ("c", "2024-01-02 08:00", "c@example.org", "2024-02-30", "web")) == [
         ("2024-01-02", "web", 0, 1), ("2024-05-09", "web", 1, 1)]
+
+
+def test_stock_goes_to_the_first_lines_whatever_the_stretch(spark):
+    queue = spark.createDataFrame([(i, i) for i in (1, 2, 3)], "order_id long, position long")
+    items = spark.createDataFrame([(1, 1, 7, 3), (2, 2, 7, 4), (3, 3, 7, 1), (4, 3, 8, 2), (5, 3, 7, 0)],
+                                  "order_item_id long, order_id long, product_id long, quantity int")
+    stock = spark.createDataFrame([(7, 6), (7, -1), (8, -5)], "product_id long, quantity int")
+    for stretch in (1, 2, 100):
+        got = shop_ops.allocate_stock(queue, items, stock, stretch).orderBy("order_item_id").collect()
+        assert [(r.allocated, r.missing) for r in got] == [(3, 0), (2, 2), (0, 1), (0, 2)]
