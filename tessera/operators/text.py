@@ -69,18 +69,18 @@ def chunk_text(df: DataFrame, key: str, text: str, max_chars: int = 800) -> Data
 
 
 def keyword_search(questions: DataFrame, passages: DataFrame, question_key: str, passage_key: list[str],
-                   text: str = "text", k: int = 3) -> DataFrame:
+                   text: str = "text", words: str = "words", k: int = 3) -> DataFrame:
     """The ``k`` passages that match each question best by its words (BM25), ties by passage key.
 
     A word counts more the fewer passages hold it, and less with every repeat
-    and in long passages.  Only words that some question asks for are counted,
+    and in long passages.  Passages come with the array of their ``words``, which
+    is read three times and so best saved before.  Only words that some question asks for are counted,
     so the rest of the passages' words are never shuffled.
     """
     asked = questions.select(question_key, F.explode(F.array_distinct(tokens(text))).alias("term"))
-    words = passages.select(*passage_key, tokens(text).alias("words")).withColumn(
-        "size", F.coalesce(F.size("words"), F.lit(0)))
-    whole = words.agg(F.count(F.lit(1)).alias("passages"), F.avg("size").alias("mean_size"))
-    found = (words.select(*passage_key, "size", F.explode("words").alias("term"))
+    passages = passages.withColumn("size", F.coalesce(F.size(words), F.lit(0)))
+    whole = passages.agg(F.count(F.lit(1)).alias("passages"), F.avg("size").alias("mean_size"))
+    found = (passages.select(*passage_key, "size", F.explode(words).alias("term"))
              .join(asked.select("term").distinct(), "term", "left_semi")
              .groupBy(*passage_key, "size", "term").agg(F.count(F.lit(1)).alias("times")))
     holders = found.groupBy("term").agg(F.count(F.lit(1)).alias("holders"))

@@ -162,4 +162,5 @@ def test_keyword_search_scores_by_the_formula(spark):
             if score > 0:
                 scores.append((-round(score, 6), d))
         want |= {(i, r, d, -s) for r, (s, d) in enumerate(sorted(scores)[:3], 1)}
-    assert {tuple(r) for r in text.keyword_search(q, p, "item", ["doc"]).collect()} == want
+    got = text.keyword_search(q, p.withColumn("words", text.tokens("text")), "item", ["doc"])
+    assert {tuple(r) for r in got.collect()} == want
