@@ -6,6 +6,7 @@ import math
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tessera.operators import text
 from tessera.plans import documents
@@ -164,3 +165,15 @@ def test_keyword_search_scores_by_the_formula(spark):
         want |= {(i, r, d, -s) for r, (s, d) in enumerate(sorted(scores)[:3], 1)}
     got = text.keyword_search(q, p.withColumn("words", text.tokens("text")), "item", ["doc"])
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_keyword_search_shuffles_only_the_best_of_each_task(spark, capsys):
+    passages = spark.range(4000).select("id", F.array(F.lit("common"), F.concat(F.lit("w"), F.col("id") % 50)).alias("words"))
+    questions = spark.createDataFrame([(i, f"common w{i}") for i in range(40)], "item long, text string")
+    found = text.keyword_search(questions, passages.repartition(2), "item", ["id"])
+    assert [(r["rank"], r.id) for r in found.filter("item = 7").orderBy("rank").collect()] == [(1, 7), (2, 57), (3, 107)]
+    assert found.count() == 120
+    # Every passage matches every question; no step may join or group these pairs.
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan and "Aggregate" not in plan
