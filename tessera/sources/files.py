@@ -13,6 +13,7 @@ import io
 import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -24,6 +25,9 @@ from pyspark.sql import types as T
 NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
              "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
+#: Rows of a sheet that are decoded at a time.
+SHEET_ROWS = 4096
+
 CHAT_SCHEMA = T.StructType([
     T.StructField("conv_id", T.LongType()),
     T.StructField("messages", T.ArrayType(T.StructType([
@@ -80,8 +84,8 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def first_sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cell text of the first worksheet of an xlsx file, row by row."""
+def first_sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Cell text of the first worksheet of an xlsx file, row by row; the sheet is never held whole."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
@@ -98,26 +102,33 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
                 if r.get("Id") == rid:
                     t = r.get("Target").lstrip("/")
                     target = t if t.startswith("xl/") else "xl/" + t
-        sheet = ElementTree.fromstring(z.read(target))
-    rows: list[list[str | None]] = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            kind, v = c.get("t"), c.find("m:v", _NS)
-            if kind == "inlineStr":
-                val = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            elif v is None:
-                val = None
-            elif kind == "s":
-                val = shared[int(v.text)]
-            elif kind == "b":
-                val = "TRUE" if v.text == "1" else "FALSE"
-            else:
-                val = v.text
-            cells[_col_index(c.get("r"))] = val
-        if cells:
-            rows.append([cells.get(i) for i in range(max(cells) + 1)])
-    return rows
+        with z.open(target) as sheet:
+            rows = None
+            for event, element in ElementTree.iterparse(sheet, events=("start", "end")):
+                if event == "start" and element.tag == f"{{{_NS['m']}}}sheetData":
+                    rows = element
+                elif event == "end" and element.tag == f"{{{_NS['m']}}}row":
+                    cells = dict(_cell(c, shared) for c in element.findall("m:c", _NS))
+                    if cells:
+                        yield [cells.get(i) for i in range(max(cells) + 1)]
+                    if rows is not None:
+                        rows.clear()
+
+
+def _cell(c: ElementTree.Element, shared: list[str]) -> tuple[int, str | None]:
+    """Column and text of a cell; texts may lie in the table of ``shared`` ones."""
+    kind, v = c.get("t"), c.find("m:v", _NS)
+    if kind == "inlineStr":
+        value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+    elif v is None:
+        value = None
+    elif kind == "s":
+        value = shared[int(v.text)]
+    elif kind == "b":
+        value = "TRUE" if v.text == "1" else "FALSE"
+    else:
+        value = v.text
+    return _col_index(c.get("r")), value
 
 
 def read_workbooks(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
@@ -132,17 +143,13 @@ def read_workbooks(spark: SparkSession, pattern: str, schema: T.StructType) -> D
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
             for path, content in zip(b["path"], b["content"]):
                 rows = first_sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = [str(h) if h is not None else "" for h in rows[0]]
-                pos = {h: i for i, h in enumerate(header)}
-                for r in rows[1:]:
-                    out.append([path] + [r[pos[n]] if n in pos and pos[n] < len(r) else None
-                                         for n in names])
-            yield pd.DataFrame(out, columns=["source", *names])
+                pos = {h if h is not None else "": i for i, h in enumerate(next(rows, []))}
+                places = [pos.get(n) for n in names]
+                while some := list(islice(rows, SHEET_ROWS)):
+                    yield pd.DataFrame([[path, *(r[i] if i is not None and i < len(r) else None for i in places)]
+                                        for r in some], columns=["source", *names])
 
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(pattern)
            .select("path", "content").mapInPandas(decode, text_schema))
