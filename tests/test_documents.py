@@ -170,10 +170,18 @@ def test_keyword_search_scores_by_the_formula(spark):
 def test_keyword_search_shuffles_only_the_best_of_each_task(spark, capsys):
     passages = spark.range(4000).select("id", F.array(F.lit("common"), F.concat(F.lit("w"), F.col("id") % 50)).alias("words"))
     questions = spark.createDataFrame([(i, f"common w{i}") for i in range(40)], "item long, text string")
-    found = text.keyword_search(questions, passages.repartition(2), "item", ["id"])
+    found = text.keyword_search(questions, passages.repartition(2), "item", ["id"], keep=lambda counts: counts.localCheckpoint())
     assert [(r["rank"], r.id) for r in found.filter("item = 7").orderBy("rank").collect()] == [(1, 7), (2, 57), (3, 107)]
     assert found.count() == 120
     # Every passage matches every question; no step may join or group these pairs.
     found.explain()
     plan = capsys.readouterr().out
     assert "Window" in plan and "Join" not in plan and "Aggregate" not in plan
+
+
+def test_keyword_search_takes_rows_of_one_key_as_one_passage(spark):
+    rows = [(1, ["red", "apple"]), (1, ["red", "apple"]), (2, ["blue", "sky"])]
+    found = text.keyword_search(spark.createDataFrame([(0, "red")], "item long, text string"),
+                                spark.createDataFrame(rows, "id long, words array<string>"), "item", ["id"]).collect()
+    score = math.log(1 + (3 - 1 + 0.5) / (1 + 0.5)) * 2 * 2.2 / (2 + 1.2)
+    assert [tuple(r) for r in found] == [(0, 1, 1, round(score, 6))]
