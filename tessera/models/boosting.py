@@ -8,23 +8,27 @@ the only thing that is shuffled; the driver picks the splits and sends them back
 as column expressions.  Training rows never leave the executors.
 
 Several models can be trained in the same passes (a ``model`` column), which
-is how cross-validation folds share one job per tree level.
+is how cross-validation folds share one job per tree level.  Such long fits pack
+their rows into blocks of bytes first, which tasks read as arrays at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tessera.models.sums import summed
 
 MISSING = -1
+KEPT = StorageLevel.MEMORY_AND_DISK
 
 
 def bin_edges(df: DataFrame, features: Sequence[str], bins: int = 32,
@@ -135,12 +139,18 @@ class AdaBoost:
                 .withColumn("prediction", (F.col("margin") > 0).cast("int")))
 
 
-def histograms(rows: DataFrame, cells: int, values: Sequence[str], features: int, width: int,
-               owner: str, cell_of: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda owner, bins: owner) -> np.ndarray:
+def add_by_bin(total: np.ndarray, width: int, cell: np.ndarray, bins: np.ndarray, *values: np.ndarray) -> None:
+    """Add each of the ``values`` of rows to a column of ``total``, whose rows are (cell, feature, bin)."""
+    features = bins.shape[1]
+    place = ((cell[:, None] * features + np.arange(features)) * width + bins + 1).ravel()
+    for i, value in enumerate(values):
+        total[:, i] += np.bincount(place, np.repeat(value, features), len(total))
+
+
+def histograms(rows: DataFrame, cells: int, values: Sequence[str], features: int, width: int, owner: str) -> np.ndarray:
     """Sums of ``values`` by (cell, feature, bin): an array of those three and the value.
 
-    ``cell_of`` gives the cells of rows, numbers below ``cells``, from their
-    ``owner`` and their bins; rows below 0 are left out.  The first bin is that
+    The cell of a row is its ``owner``, a number below ``cells``.  The first bin is that
     of missing values.  A task sums its own rows, so only histograms are shuffled.
     """
     shape = (cells, features, width, len(values))
@@ -148,14 +158,9 @@ def histograms(rows: DataFrame, cells: int, values: Sequence[str], features: int
     def part(batches: Iterator[pd.DataFrame]) -> np.ndarray | None:
         total = np.zeros((math.prod(shape[:3]), len(values)))
         for batch in batches:
-            if batch.empty:
-                continue
-            bins = np.stack(batch["bins"])
-            cell = cell_of(batch["owner"].to_numpy(np.int64), bins)
-            here = cell >= 0
-            place = (((cell[here, None] * features + np.arange(features)) * width) + bins[here] + 1).ravel()
-            for i, value in enumerate(values):
-                total[:, i] += np.bincount(place, np.repeat(batch[value].to_numpy(float)[here], features), len(total))
+            if len(batch):
+                add_by_bin(total, width, batch["owner"].to_numpy(np.int64), np.stack(batch["bins"]),
+                           *(batch[value].to_numpy(float) for value in values))
         return total.ravel() if total.any() else None
 
     total = summed(rows.select(F.col(owner).alias("owner"), "bins", *values), part)
@@ -222,7 +227,7 @@ class _Forest:
                 isp[i], feat[i], thr[i], ml[i] = True, sp.feature, sp.threshold, sp.missing_left
             for n, v in t.leaves.items():
                 leaf[m * width + n] = v
-        self.splits = tuple(map(np.array, (isp, feat, thr, ml)))
+        self.splits, self.values = tuple(map(np.array, (isp, feat, thr, ml))), np.array(leaf)
         self.isp = _array_sql("true" if v else "false" for v in isp)
         self.feat = _array_sql(str(v) for v in feat)
         self.thr = _array_sql(str(v) for v in thr)
@@ -261,6 +266,33 @@ class _Forest:
                 f"(acc, t) -> acc + {self.leaf_sql(depth, bins, 't')})")
 
 
+class Block(NamedTuple):
+    """Some thousands of training rows as arrays; ``margin`` is the sum of the trees so far."""
+
+    model: np.ndarray
+    bins: np.ndarray
+    label: np.ndarray
+    margin: np.ndarray
+
+
+def _packed(data: DataFrame, label: str) -> RDD:
+    """The rows of ``data`` in blocks, dealt out evenly to all cores, without margins yet."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b):
+                parts = np.stack(b["bins"]).astype(np.int16), b["model"].to_numpy(np.int32), b["label"].to_numpy(np.int8)
+                yield pd.DataFrame([[p.tobytes() for p in parts]], columns=["bins", "model", "label"])
+
+    def unpack(row: Row) -> Block:
+        model, label = np.frombuffer(row.model, np.int32), np.frombuffer(row.label, np.int8)
+        return Block(model, np.frombuffer(row.bins, np.int16).reshape(len(model), -1), label, np.zeros(len(model)))
+
+    # A table of few bytes comes in few partitions, but every pass should take all cores.
+    rows = data.select("model", "bins", F.col(label).alias("label")).repartition(
+        data.sparkSession.sparkContext.defaultParallelism)
+    return rows.mapInPandas(pack, "bins binary, model binary, label binary").rdd.map(unpack)
+
+
 @dataclass
 class RegularizedBoosting:
     """Logistic boosting with gradient and hessian histograms, L2 leaves and learned missing direction.
@@ -275,7 +307,7 @@ class RegularizedBoosting:
     reg_lambda: float = 1.0
     gamma: float = 0.0
     min_child_weight: float = 1.0
-    materialize_every: int = 4
+    materialize_every: int = 20
     trees: dict[int, list[Tree]] = field(default_factory=dict)
     base: dict[int, float] = field(default_factory=dict)
 
@@ -286,9 +318,9 @@ class RegularizedBoosting:
     def fit(self, data: DataFrame, label: str) -> RegularizedBoosting:
         """``data`` holds ``model``, ``bins`` and the 0/1 label.
 
-        Each tree costs one aggregation per level; its gradients are cached
-        for those passes, and the running margin is checkpointed every
-        ``materialize_every`` trees to keep the plan short.
+        Each tree costs one pass per level over rows that stay packed in memory.
+        These are checkpointed every ``materialize_every`` trees, so that what
+        Spark has to remember of earlier trees stays short.
         """
         stats = data.groupBy("model").agg(F.avg(label).alias("p")).collect()
         models, size = sorted(int(r["model"]) for r in stats), _size_of_bins(data)
@@ -296,30 +328,35 @@ class RegularizedBoosting:
             p = min(max(float(r["p"]), 1e-6), 1 - 1e-6)
             self.base[int(r["model"])] = math.log(p / (1 - p))
             self.trees[int(r["model"])] = []
-        base = _array_sql(repr(self.base.get(m, 0.0)) for m in range(max(models) + 1))
-        work = data.select("model", "bins", label,
-                           F.expr(f"element_at({base}, model + 1)").alias("margin"))
+        base = np.array([self.base.get(m, 0.0) for m in range(max(models) + 1)])
+
+        work = before = _packed(data, label).map(lambda b: b._replace(margin=base[b.model])).persist(KEPT)
         for t in range(self.n_estimators):
-            p = 1 / (1 + F.exp(-F.col("margin")))
-            grad = work.select("model", "bins", (p - F.col(label)).alias("g"),
-                               (p * (1 - p)).alias("h")).persist()
-            new_trees = self._grow(grad, models, size)
-            grad.unpersist()
+            new_trees = self._grow(work, models, size)
             for m in models:
                 self.trees[m].append(new_trees[m])
-            step = _Forest(new_trees, self.width).leaf_sql(self.max_depth)
-            work = work.withColumn("margin", F.col("margin") + F.expr(step))
+            if before is not work:
+                before.unpersist()
+            before, work = work, self._moved(work, _Forest(new_trees, self.width)).persist(KEPT)
             if (t + 1) % self.materialize_every == 0:
-                work = work.checkpoint(eager=True)
+                work.checkpoint()
+        before.unpersist()
+        work.unpersist()
         return self
 
+    def _moved(self, work: RDD, forest: _Forest) -> RDD:
+        """The blocks with the leaves of a new tree added to their margins."""
+        depth = self.max_depth
+        return work.map(lambda b: b._replace(
+            margin=b.margin + forest.values[b.model * forest.width + forest.nodes(b.model, b.bins, depth)]))
+
     def _score(self, g, h):
         return g * g / (h + self.reg_lambda)
 
     def _leaf_value(self, g: float, h: float) -> float:
         return -self.learning_rate * g / (h + self.reg_lambda)
 
-    def _grow(self, grad: DataFrame, models: list[int], size: tuple[int, int]) -> dict[int, Tree]:
+    def _grow(self, work: RDD, models: list[int], size: tuple[int, int]) -> dict[int, Tree]:
         """One tree per model, level by level; the last level's leaves come from split sums."""
         trees = {m: Tree({}, {}) for m in models}
         open_nodes: dict[int, set[int]] = {m: {0} for m in models}
@@ -329,11 +366,19 @@ class RegularizedBoosting:
             # Nodes of a level are numbered from 2^depth - 1 on.
             first, wide, forest = 2 ** depth - 1, 2 ** depth, _Forest(trees, self.width)
 
-            def cell_of(model: np.ndarray, bins: np.ndarray) -> np.ndarray:
-                node = forest.nodes(model, bins, depth)
-                return np.where(node >= first, model * wide + node - first, -1)
+            shape = ((max(models) + 1) * wide, *size, 2)
+
+            def part(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+                total = np.zeros((math.prod(shape[:3]), 2))
+                for b in blocks:
+                    node = forest.nodes(b.model, b.bins, depth)
+                    p = 1 / (1 + np.exp(-b.margin))
+                    here = node >= first
+                    add_by_bin(total, size[1], (b.model * wide + node - first)[here], b.bins[here],
+                               (p - b.label)[here], (p * (1 - p))[here])
+                yield total
 
-            hist = histograms(grad, (max(models) + 1) * wide, ["g", "h"], *size, "model", cell_of)
+            hist = work.mapPartitions(part).treeReduce(np.add).reshape(shape)
             for m in models:
                 nxt: set[int] = set()
                 for node in open_nodes[m]:

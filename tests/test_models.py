@@ -61,6 +61,15 @@ def test_adaboost_and_regularized_boosting_learn(spark, planted):
     assert acc > 0.9
 
 
+def test_boosting_passes_use_all_cores(spark, planted):
+    cols = ["x0", "x1", "x2"]
+    data = boosting.binned(planted, cols, boosting.bin_edges(planted, cols)).withColumn("model", F.col("id") % 2)
+    blocks = boosting._packed(data.coalesce(1), "y").glom().collect()
+    assert sum(map(bool, blocks)) == spark.sparkContext.defaultParallelism
+    have = [(int(m), *map(int, x), int(y)) for part in blocks for b in part for m, x, y in zip(b.model, b.bins, b.label)]
+    assert sorted(have) == sorted((r.model, *r.bins, r.y) for r in data.collect())
+
+
 def test_binning_keeps_missing_apart(spark):
     df = spark.createDataFrame([(1.0,), (None,), (3.0,), (float("nan"),)], "x double")
     out = boosting.binned(df, ["x"], [[2.0]]).select(F.col("bins")[0].alias("b")).collect()
