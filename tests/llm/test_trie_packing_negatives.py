@@ -73,6 +73,14 @@ def test_words_have_the_ids_of_whole_texts(tokenizer_path):
         assert words.token_ids(own)[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, packing.END_ID]
 
 
+def test_a_search_finds_documents_by_all_their_words():
+    # The first text says twelve words twice, which tell most about it, and twenty others once; word 0 ends a text.
+    often, once = list(range(1, 13)), list(range(13, 33))
+    docs = [[*often, *often, *once, 0], [*often, 0], [*once, 0], [90, 91, 0]]
+    index = packing.LexicalIndex(np.concatenate(docs), np.array([len(d) for d in docs]))
+    assert packing.packing_order(np.array([900, 800, 70, 54]), index) == [0, 2, 1, 3]
+
+
 def test_packing_uses_every_id_once(spark, tokenizer_path, monkeypatch):
     rng = random.Random(3)
     topics = [[f"{a}{b}" for b in ("ra", "mi", "so", "tel")] for a in ("bor", "kin", "vas", "lum", "zed")]
