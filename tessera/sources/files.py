@@ -164,6 +164,8 @@ def read_workbooks(spark: SparkSession, pattern: str, schema: T.StructType) -> D
 
 
 PAGES_SCHEMA = "source string, page int, text string"
+#: Spark puts a few dozen small files into a partition; a task takes so many of these where cores have enough to do.
+PARTITIONS_PER_TASK = 32
 
 
 def read_document_pages(spark: SparkSession, pattern: str,
@@ -172,7 +174,7 @@ def read_document_pages(spark: SparkSession, pattern: str,
 
     ``extractor`` turns a file's bytes into its pages' text (a PDF reader,
     for example); a page without text gives ``""``.  It runs on the
-    executors, once per file.
+    executors, once per file.  Millions of small files make few tasks.
     """
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -185,8 +187,9 @@ def read_document_pages(spark: SparkSession, pattern: str,
             yield pd.DataFrame({"source": src, "page": pd.Series(pages, dtype="int32"),
                                 "text": texts})
 
-    return (spark.read.format("binaryFile").load(pattern).select("path", "content")
-            .mapInPandas(decode, PAGES_SCHEMA))
+    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    tasks = max(4 * spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // PARTITIONS_PER_TASK)
+    return files.coalesce(tasks).mapInPandas(decode, PAGES_SCHEMA)
 
 
 def form_feed_pages(content: bytes) -> list[str]:
