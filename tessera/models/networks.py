@@ -11,7 +11,8 @@ recurrent layer (LSTM or GRU) with a linear one for several values at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -26,6 +27,15 @@ from tessera.session import save_table
 Params = dict[str, np.ndarray]
 
 
+#: Rows answered at a time: so few that all steps of a recurrent network stay in the processor's cache.
+ANSWERED = 256
+
+
+def by_parts(of: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
+    """What ``of`` makes of ``arrays``, some rows at a time."""
+    return np.concatenate([of(*(a[i:i + ANSWERED] for a in arrays)) for i in range(0, len(arrays[0]), ANSWERED)])
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
@@ -211,7 +221,7 @@ def train_network(data: DataFrame, network: Network, epochs: int, rate: float =
                 if some.empty:
                     continue
                 x, y, train = _arrays(some)
-                losses = network.losses(first, x, y)
+                losses = by_parts(partial(network.losses, first), x, y)
                 loss += losses[train].sum(), losses[~train].sum()
                 rows += train.sum(), (~train).sum()
                 order = np.random.default_rng([seed, epoch]).permutation(np.flatnonzero(train))
@@ -243,7 +253,7 @@ def answers(data: DataFrame, network: Network, params: Params, x: str = "x", out
     def answer(inputs: pd.Series) -> pd.Series:
         if inputs.empty:
             return pd.Series([], dtype=object)
-        found = network.answer(params, np.stack(inputs).astype(float))
+        found = by_parts(partial(network.answer, params), np.stack(inputs).astype(float))
         return pd.Series(list(found.reshape(len(inputs), -1)))
 
     return data.withColumn(out, answer(F.col(x)))

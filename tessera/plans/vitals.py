@@ -149,6 +149,7 @@ def vitals_multistep_forecast(spark: SparkSession, base: str, epochs: int = 8, u
     data = samples.withColumns({
         "x": F.flatten(F.transform("inputs", scaled)), "last": last, "train": F.col("split") == "train",
         "y": F.transform("targets", lambda t: (t - last - change) / spread)})
+    data = save_table(data.drop("inputs", "split"), f"vitals_scaled_{tag}")  # every epoch reads them
     forecasts, losses = [], []
     for cell in ("lstm", "gru"):
         network = RecurrentForecaster(cell, steps=12, inputs=len(VITALS), outputs=6, units=units)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.models import networks
 from tessera.models.networks import RecurrentForecaster, ReluClassifier, train_network
 from tessera.models.sums import summed
 from tessera.plans import credit_models, vitals
@@ -83,3 +84,17 @@ def test_forecasts_beat_the_last_temperature(spark, sf001):
         naive = np.array([last[k] for k in zip(own["stay_id"], own["sample"])])[:, None]
         assert ((forecast - actual) ** 2).mean() < ((naive - actual) ** 2).mean()
     assert set(rows["cell"]) == {"lstm", "gru"}
+
+
+def test_losses_and_answers_take_few_rows_at_a_time(spark):
+    class Narrow(ReluClassifier):
+        """Refuses more rows than stay in the cache."""
+
+        def _layers(self, p, x):
+            assert len(x) <= 256
+            return super()._layers(p, x)
+
+    rows = spark.range(1000).selectExpr("array(id / 1000.0D, 1D) x", "array(double(id % 2)) y", "id % 5 > 0 train").coalesce(1)
+    params, history = train_network(rows, Narrow(2), 1)
+    assert len(history) == 2 and networks.answers(rows, Narrow(2), params).count() == 1000
+    assert len(networks.answers(rows, Narrow(2), params).collect()) == 1000
